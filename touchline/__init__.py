@@ -8,3 +8,18 @@ named-file writes).
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_udfs_by_value() -> None:
+    """Pickle this package's UDF code by value, so Python workers need not
+    have the package installed (it can still be shipped with --py-files)."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_udfs_by_value()

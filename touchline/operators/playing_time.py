@@ -46,7 +46,7 @@ def with_period_lengths(digest: DataFrame) -> DataFrame:
 
 def match_clock(events: DataFrame, lengths_ms: DataFrame) -> DataFrame:
     """Every event row with its clock, elapsed time and its match's end."""
-    clock = clock_ms(F.col("timestamp"))
+    clock = clock_ms("timestamp")
     ev = events.select("id", "match_id", "period", clock.alias("clock_ms"))
     joined = ev.join(lengths_ms, "match_id", "left")
     elapsed = F.when(F.col("period") == 1, F.col("clock_ms")).otherwise(F.col("first_half_ms") + F.col("clock_ms"))

@@ -107,3 +107,15 @@ def player_season_by_competition(spark: SparkSession, tables_dir: str) -> DataFr
     return M.player_season_from_digest(_digest(spark, tables_dir), keys, match_competitions(fixtures))
 
 
+
+
+def progressive_actions(spark: SparkSession, tables_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Completed passes and carries tagged progressive or not."""
+    from touchline.functions.geometry import is_progressive_sql
+
+    events = read_events(spark, tables_dir).where("type = 'Carry' OR (type = 'Pass' AND pass_outcome IS NULL)")
+    end = F.expr("CASE WHEN type = 'Pass' THEN pass_end_location ELSE carry_end_location END").alias("end_location")
+    flagged = events.select("id", "match_id", "type", "player_id", "location", end)
+    return flagged.select(
+        "id", "match_id", "type", "player_id", F.expr(is_progressive_sql("location", "end_location", threshold)).alias("progressive")
+    )
