@@ -139,6 +139,11 @@ def category_enrichment(chart_metrics: DataFrame, categories: DataFrame) -> Data
     )
 
 
+PROFILE_ROW_SCHEMA = (
+    "ordinal int, metric string, column string, category string, category_key string, value double, percentile double"
+)
+
+
 def player_profile_rows(pool: DataFrame, player_id: int, enriched_metrics: DataFrame) -> DataFrame:
     """One pool player's chart metrics in chart order, ranked over the whole
     pool first; raises ``KeyError`` when the player is not in the pool."""

@@ -109,6 +109,21 @@ def publish(
     return stored
 
 
+def competition_manifest_stub(spark: SparkSession, tables_dir: str, competition_id: int, season_id: int) -> DataFrame:
+    """(path, body) of an empty manifest for one competition, written when
+    its pool is empty so the folder always has an index."""
+    from touchline.plans.common import competitions
+
+    names = competitions(read_table(spark, tables_dir, "fixtures")).where(
+        (F.col("competition_id") == competition_id) & (F.col("season_id") == season_id)
+    ).first()
+    league, season_name = (names["league"], names["season"]) if names else ("", "")
+    return spark.createDataFrame([(league, season_name)], "league string, season string").select(
+        F.concat(P.folder_path(F.col("league"), F.col("season")), F.lit("/" + P.MANIFEST_FILE)).alias("path"),
+        F.lit(P.empty_manifest_body(league, season_name)).alias("body"),
+    )
+
+
 def export_peer_profiles(
     spark: SparkSession, tables_dir: str, competition_id: int | None = None, season_id: int | None = None,
     group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR,
@@ -119,7 +134,8 @@ def export_peer_profiles(
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
     docs = _documents(spark, tables_dir, pool, (), floor, run_time(spark, tables_dir))
     work = new_run_dir(spark, "export")
-    stored = publish(spark, docs, f"{work}/published", work)
+    stub = competition_manifest_stub(spark, tables_dir, competition_id, season_id)
+    stored = publish(spark, docs, f"{work}/published", work, empty_manifests=stub)
     return stored.select("player_id", "slug", "path", "generated_at", "body")
 
 
@@ -129,7 +145,8 @@ def write_profile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pool = competition_pool(spark, tables_dir, competition_id, season_id)
     docs = _documents(spark, tables_dir, pool, (), R.DEFAULT_FLOOR, run_time(spark, tables_dir))
     work = new_run_dir(spark, "write")
-    publish(spark, docs, f"{work}/published", work)
+    stub = competition_manifest_stub(spark, tables_dir, competition_id, season_id)
+    publish(spark, docs, f"{work}/published", work, empty_manifests=stub)
     return written_files(spark, f"{work}/published")
 
 
@@ -180,14 +197,7 @@ def refresh_season(
         .join(F.broadcast(names), COMPETITION_KEYS)
     )
     docs = _documents(spark, tables_dir, pool, (), floor, run_time(spark, tables_dir))
-    name_row = names.first()
-    league, season_name = (name_row["league"], name_row["season"]) if name_row else ("", "")
-    manifest = spark.createDataFrame(
-        [(league, season_name)], "league string, season string"
-    ).select(
-        F.concat(P.folder_path(F.col("league"), F.col("season")), F.lit("/" + P.MANIFEST_FILE)).alias("path"),
-        F.lit(P.empty_manifest_body(league, season_name)).alias("body"),
-    )
+    manifest = competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, f"{work}/published", work, empty_manifests=manifest)
     n_players = stored.count()
     manifest_path = manifest.first()["path"]

@@ -57,20 +57,24 @@ def category_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.select("seq", "metric", "label", "category_key", "category_label", "color")
 
 
-def busiest_pool_player(pool: DataFrame) -> int:
-    """The pool member with the most minutes (ties: lowest id)."""
+def busiest_pool_player(pool: DataFrame) -> int | None:
+    """The pool member with the most minutes (ties: lowest id), if any."""
     row = pool.orderBy(F.desc("minutes"), "player_id").select("player_id").first()
-    if row is None:
-        raise KeyError("the comparison pool is empty")
-    return int(row["player_id"])
+    return None if row is None else int(row["player_id"])
 
 
 def player_profile_rows(spark: SparkSession, tables_dir: str, player_id: int | None = None) -> DataFrame:
-    """One pool player's chart metrics with value, percentile and category;
-    by default the pool member with the most minutes."""
+    """One pool player's chart metrics with value, percentile and category.
+
+    Without a player_id the pool member with the most minutes is shown, and
+    an empty pool shows nothing; a given player outside the pool raises
+    ``KeyError``.
+    """
     pool = peer_pool(spark, tables_dir)
-    chosen = busiest_pool_player(pool) if player_id is None else player_id
     enriched = R.category_enrichment(read_table(spark, tables_dir, "chart_metrics"), read_table(spark, tables_dir, "metric_categories"))
+    chosen = busiest_pool_player(pool) if player_id is None else player_id
+    if chosen is None:
+        return spark.createDataFrame([], R.PROFILE_ROW_SCHEMA)
     return R.player_profile_rows(pool, chosen, enriched)
 
 
