@@ -17,7 +17,7 @@ def _finite(v: str) -> str:
 
 
 def _distance(x: str, y: str) -> str:
-    return f"sqrt(({GOAL_X} - {x}) * ({GOAL_X} - {x}) + ({GOAL_Y} - {y}) * ({GOAL_Y} - {y}))"
+    return f"sqrt(({GOAL_X}D - {x}) * ({GOAL_X}D - {x}) + ({GOAL_Y}D - {y}) * ({GOAL_Y}D - {y}))"
 
 
 def is_progressive_sql(start: str, end: str, threshold: float = DEFAULT_PROGRESSION_YARDS) -> str:
@@ -25,7 +25,7 @@ def is_progressive_sql(start: str, end: str, threshold: float = DEFAULT_PROGRESS
     usable = " AND ".join(_finite(v) for v in (sx, sy, ex, ey))
     gain = f"({_distance(sx, sy)} - {_distance(ex, ey)})"
     return (
-        f"CASE WHEN {usable} THEN ({sx} >= {MIN_START_X} AND {gain} >= CAST({float(threshold)!r} AS DOUBLE)) "
+        f"CASE WHEN {usable} THEN ({sx} >= {MIN_START_X}D AND {gain} >= {float(threshold)!r}D) "
         f"ELSE false END"
     )
 

@@ -68,8 +68,8 @@ def metric_rules(threshold: float = DEFAULT_PROGRESSION_YARDS) -> dict[str, str]
 
 NPXG_UNITS = (
     f"CAST(CASE WHEN type = 'Shot' AND {NON_PENALTY} AND shot_statsbomb_xg IS NOT NULL "
-    f"AND NOT isnan(shot_statsbomb_xg) AND abs(shot_statsbomb_xg) < 1e6 "
-    f"THEN round(shot_statsbomb_xg * {XG_SCALE!r}) ELSE 0 END AS BIGINT)"
+    f"AND NOT isnan(shot_statsbomb_xg) AND abs(shot_statsbomb_xg) < 1000000.0D "
+    f"THEN round(shot_statsbomb_xg * {XG_SCALE!r}D) ELSE 0 END AS BIGINT)"
 )
 DISMISSAL = (
     f"(foul_committed_card IN ({sql_list(DISMISSAL_CARDS)}) OR bad_behaviour_card IN ({sql_list(DISMISSAL_CARDS)}))"

@@ -67,16 +67,16 @@ def season_totals(mp: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per player: first name across matches, minutes and the thirteen totals."""
     aggregates = [
         "min_by(player, CASE WHEN player IS NOT NULL THEN match_id END) AS player",
-        "coalesce(sum(minutes_ms), 0) / 60000.0 AS minutes",
+        "coalesce(sum(minutes_ms), 0) / 60000.0D AS minutes",
         *[f"sum({c}) AS {c}" for c in COUNTING_TOTALS + PROGRESSION_TOTALS],
-        f"CAST(sum(xg_units) AS DOUBLE) / {XG_SCALE!r} AS npxg",
+        f"CAST(sum(xg_units) AS DOUBLE) / {XG_SCALE!r}D AS npxg",
     ]
     return mp.where("has_own_row").groupBy(*keys, "player_id").agg(*[F.expr(a) for a in aggregates])
 
 
 def rate_expressions() -> dict[str, str]:
     """SQL for pass completion and the thirteen per-90 rates."""
-    rates = {f"{c}_per90": f"CASE WHEN minutes > 0 THEN CAST({c} AS DOUBLE) * 90.0 / minutes END" for c in RATE_SOURCES}
+    rates = {f"{c}_per90": f"CASE WHEN minutes > 0 THEN CAST({c} AS DOUBLE) * 90.0D / minutes END" for c in RATE_SOURCES}
     rates["pass_completion_pct"] = (
         "CASE WHEN passes_attempted > 0 THEN 100.0D * CAST(passes_completed AS DOUBLE) / CAST(passes_attempted AS DOUBLE) END"
     )

@@ -29,7 +29,7 @@ EVENT_FIELDS: list[tuple[str, T.DataType]] = [
     ("substitution_replacement", _S), ("substitution_replacement_id", _L),
     ("foul_committed_card", _S), ("bad_behaviour_card", _S),
     ("tactics", T.StructType([T.StructField("formation", _I), T.StructField("lineup_size", _I)])),
-    ("match_id", _L), ("fetched_at", T.TimestampType()),
+    ("match_id", _L), ("fetched_at", T.TimestampNTZType()),
 ]
 EVENT_SCHEMA = T.StructType([T.StructField(name, dtype) for name, dtype in EVENT_FIELDS])
 
