@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline.functions.positions import SUBSTITUTE
 from touchline.operators.digest import COUNTING_TOTALS, PROGRESSION_TOTALS, XG_SCALE
 from touchline.operators.playing_time import match_players, season_minutes, with_period_lengths
+from touchline.storage import shared_dir
 
 # The ten counting totals in table order (npxg is a sum, the rest are counts).
 COUNTING_COLUMNS = (
@@ -101,6 +102,10 @@ def player_season_from_digest(
     timed = with_period_lengths(digest)
     if match_keys is not None:
         timed = timed.join(match_keys, "match_id", "inner")
+    # Minutes and modal position both read the digest; checkpointing it (a
+    # table far smaller than the events) keeps the events to a single scan.
+    shared_dir(digest.sparkSession)
+    timed = timed.checkpoint(eager=True)
     mp = match_players(timed, keys)
     totals = season_totals(mp, keys)
     positions = modal_position(timed, keys)

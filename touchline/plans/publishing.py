@@ -16,7 +16,7 @@ from touchline.plans.common import (
 )
 from touchline.sources.documents import read_published_profiles as read_profiles
 from touchline.sources.documents import write_documents, written_files
-from touchline.storage import new_run_dir, read_table
+from touchline.storage import new_run_dir, read_table, shared_dir
 
 FOLDER_SCOPE = [*COMPETITION_KEYS, "folder", "league", "season"]
 POOL_KEYS = [*COMPETITION_KEYS, "position_group"]
@@ -57,7 +57,11 @@ def _chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _documents(
     spark: SparkSession, tables_dir: str, pools: DataFrame, slug_order: Sequence[str], floor: float, when: str
 ) -> DataFrame:
-    slugged = P.slugged_pool(pools, POOL_KEYS, COMPETITION_KEYS) if not slug_order else _ordered_slugs(pools, slug_order)
+    # The pools feed slugs, ranks, pool sizes and the documents themselves; a
+    # checkpoint (player grain, small) keeps that to one pass over the events.
+    shared_dir(spark)
+    pools = pools.checkpoint(eager=True)
+    slugged = P.slugged_pool(pools, COMPETITION_KEYS, slug_order)
     carried = P.carry_over(slugged, read_table(spark, tables_dir, "published_profiles"), when)
     return P.profile_documents(
         carried, _chart(spark, tables_dir), read_table(spark, tables_dir, "metric_categories"),
@@ -65,18 +69,11 @@ def _documents(
     )
 
 
-def _ordered_slugs(pools: DataFrame, order: Sequence[str]) -> DataFrame:
-    slugs = N.unique_slugs(pools, COMPETITION_KEYS, order=order).select(*COMPETITION_KEYS, "player_id", "slug")
-    with_slug = pools.join(slugs, [*COMPETITION_KEYS, "player_id"])
-    folder = P.folder_path(F.col("league"), F.col("season"))
-    return with_slug.withColumn("folder", folder).withColumn("path", F.concat(folder, F.lit("/"), F.col("slug"), F.lit(".json")))
-
-
 def generated_at_carry_over(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earlier timestamps kept where the published file holds the same name."""
     competition_id, season_id = busiest_competition(spark, tables_dir)
     pool = competition_pool(spark, tables_dir, competition_id, season_id)
-    slugged = P.slugged_pool(pool, POOL_KEYS, COMPETITION_KEYS)
+    slugged = P.slugged_pool(pool, COMPETITION_KEYS)
     carried = P.carry_over(slugged, read_table(spark, tables_dir, "published_profiles"), run_time(spark, tables_dir))
     return carried.select("player_id", "slug", "generated_at", "carried")
 
