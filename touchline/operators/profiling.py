@@ -31,10 +31,17 @@ def event_frequency_profile(events: DataFrame) -> DataFrame:
 
 def example_events_by_type(events: DataFrame) -> DataFrame:
     """The first stored event (smallest match_id, then index) of each type,
-    with every column. One aggregation with a struct ordering key; rows equal
-    in the key are identical copies, so any of them serves."""
+    with every column.
+
+    The smallest match per type comes from a hash aggregation of two narrow
+    columns; only that match's rows of the type are then compared on index,
+    so the full-width rows are never sorted or shuffled as a whole. Rows
+    equal in (match_id, index) are identical copies, so any of them serves.
+    """
+    first_match = events.groupBy("type").agg(F.min("match_id").alias("match_id"))
+    candidates = events.join(first_match, ["type", "match_id"], "left_semi")
     cols = events.columns
-    first = events.groupBy("type").agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct("match_id", "index")).alias("row")
+    first = candidates.groupBy("type").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("index")).alias("row")
     )
     return first.select("row.*")
