@@ -85,3 +85,17 @@ def test_unknown_category_fails(spark):
     cats = spark.createDataFrame([("attacking", "Attacking", "#fff", 1)], "category_key string, label string, color string, ordinal int")
     with pytest.raises(Exception, match="unknown category key: nope"):
         R.category_enrichment(chart, cats).collect()
+
+
+def test_range_ranking_equals_window_ranking(spark, small_tables):
+    from touchline.plans import season
+
+    table = season.player_season_by_competition(spark, small_tables)
+    pools = R.all_pools(table, 0)
+    keys = ["competition_id", "season_id", "position_group"]
+    by_window = R.long_percentiles(pools, pool_keys=keys, max_window_values=None)
+    by_ranges = R.long_percentiles(pools, pool_keys=keys, max_window_values=0)
+    cols = [*keys, "player_id", "metric", "value", "percentile", "n"]
+    a = sorted(tuple(r) for r in by_window.select(*cols).collect())
+    b = sorted(tuple(r) for r in by_ranges.select(*cols).collect())
+    assert a == b and len(a) > 100
