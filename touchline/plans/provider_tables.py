@@ -19,10 +19,16 @@ def metric_coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PV.metric_coverage_audit(read_table(spark, tables_dir, "provider_headers"))
 
 
+class MergeGateClosed(RuntimeError):
+    """The standard table lacks a wanted expected-goals or progression field."""
+
+
 def merge_provider_stat_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The provider tables merged into one wide row per league, season, team
-    and player."""
+    and player; only when the standard table carries every wanted field."""
     headers = read_table(spark, tables_dir, "provider_headers")
+    if not PV.merge_gate_open(PV.metric_coverage_audit(headers)).first()["proceed"]:
+        raise MergeGateClosed("the standard table lacks wanted xG or progression fields; not merging")
     return PV.merge_provider_stat_tables(headers, read_table(spark, tables_dir, "provider_rows"), PV.merged_column_names(headers))
 
 

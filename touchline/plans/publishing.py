@@ -156,6 +156,13 @@ def export_all_competitions(spark: SparkSession, tables_dir: str, floor: float =
     return stored.select(*COMPETITION_KEYS, "position_group", "player_id", "path", "generated_at")
 
 
+def read_published_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published search manifests as one row per listed player."""
+    from touchline.sources.documents import read_published_manifests as read_manifests
+
+    return read_manifests(read_table(spark, tables_dir, "published_profiles"))
+
+
 def read_published_profiles(spark: SparkSession, tables_dir: str, slug: str | None = None) -> DataFrame:
     """Published profiles as one row per player and metric."""
     return read_profiles(read_table(spark, tables_dir, "published_profiles"), slug)
