@@ -9,7 +9,7 @@ from touchline.operators.digest import event_digest
 
 
 def _mp(spark, rows):
-    return PT.match_players(PT.with_period_lengths(event_digest(events(spark, rows))))
+    return PT.match_players(event_digest(events(spark, rows)))
 
 
 def _minutes(mp):

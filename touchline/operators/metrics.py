@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.positions import SUBSTITUTE
 from touchline.operators.digest import COUNTING_TOTALS, PROGRESSION_TOTALS, XG_SCALE
-from touchline.operators.playing_time import match_players, season_minutes, with_period_lengths
+from touchline.operators.playing_time import match_players, season_minutes
 from touchline.storage import shared_dir
 
 # The ten counting totals in table order (npxg is a sum, the rest are counts).
@@ -45,14 +45,14 @@ def npxg_from_units(units: Column) -> Column:
     return units.cast("double") / F.lit(XG_SCALE)
 
 
-def modal_position(timed_digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def modal_position(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The position each player holds on most of their rows.
 
     Null and ``Substitute`` labels are ignored; repeated rows count each time;
     ties go to the smallest label in code-point order.
     """
     counts = (
-        timed_digest.where(
+        digest.where(
             F.col("own") & F.col("subject_id").isNotNull() & F.col("position").isNotNull()
             & (F.col("position") != F.lit(SUBSTITUTE))
         )
@@ -99,16 +99,14 @@ def player_season_from_digest(
     ``match_keys`` (match_id plus ``keys``) scopes the table, for example by
     competition and season; matches it does not list are left out.
     """
-    timed = with_period_lengths(digest)
-    if match_keys is not None:
-        timed = timed.join(match_keys, "match_id", "inner")
+    scoped = digest if match_keys is None else digest.join(match_keys, "match_id", "inner")
     # Minutes and modal position both read the digest; checkpointing it (a
     # table far smaller than the events) keeps the events to a single scan.
     shared_dir(digest.sparkSession)
-    timed = timed.checkpoint(eager=True)
-    mp = match_players(timed, keys)
+    scoped = scoped.checkpoint(eager=True)
+    mp = match_players(scoped, keys)
     totals = season_totals(mp, keys)
-    positions = modal_position(timed, keys)
+    positions = modal_position(scoped, keys)
     table = with_rates(totals.join(positions, [*keys, "player_id"], "left"))
     return table.select(*keys, *PLAYER_SEASON_COLUMNS)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import clock_ms, ms_to_minutes, ms_to_seconds
@@ -39,11 +39,6 @@ def period_lengths(digest: DataFrame) -> DataFrame:
     )
 
 
-def with_period_lengths(digest: DataFrame) -> DataFrame:
-    """The digest with its match's half lengths; a join at digest grain."""
-    return digest.join(period_lengths_ms(digest), "match_id", "left")
-
-
 def match_clock(events: DataFrame, lengths_ms: DataFrame) -> DataFrame:
     """Every event row with its clock, elapsed time and its match's end."""
     clock = clock_ms("timestamp")
@@ -72,14 +67,10 @@ def attach_period_lengths(events: DataFrame, lengths_ms: DataFrame) -> DataFrame
     )
 
 
-def _first_non_null(value: str) -> str:
-    """First non-null value of a digest column in event order.
-
-    The digest keeps the packed order key of each group's first event under
-    both clock conventions; ``order_key`` picks the one that applies to the
-    match.
-    """
-    return f"min_by({value}, CASE WHEN own AND {value} IS NOT NULL THEN order_key END) AS {value}"
+def _first_non_null(value: str, key: str) -> str:
+    """First non-null value of a digest column in event order under one of
+    the two clock conventions; the match's half lengths pick one later."""
+    return f"min_by({value}, CASE WHEN own AND {value} IS NOT NULL THEN {key} END) AS {value}_{key}"
 
 
 def _earliest_elapsed(p1: str, later: str) -> str:
@@ -88,44 +79,49 @@ def _earliest_elapsed(p1: str, later: str) -> str:
     return f"least({p1}, first_half_ms + {later})"
 
 
+def _pick(value: str) -> str:
+    return f"CASE WHEN first_half_ms IS NOT NULL THEN {value}_key_known ELSE {value}_key_unknown END AS {value}"
+
+
 _TOTALS = COUNTING_TOTALS + PROGRESSION_TOTALS + ("xg_units",)
 
 
-def match_players(timed_digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def match_players(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per (match, subject): appearance facts, bounds and totals.
 
-    ``timed_digest`` is the digest with half lengths (and any extra keys).
-    Output columns: keys, match_id, player_id, has_own_row, player, team,
-    team_id, on_ms, sub_off_ms, card_ms, match_end_ms, minutes_ms, the twelve
-    metric counts and xg_units.
+    ``digest`` is the event digest (with any extra keys). The team rows of
+    the digest (no subject) are aggregated too, so each match's half lengths
+    come from a window over this small table instead of a second pass over
+    the events. Output columns: keys, match_id, player_id, has_own_row,
+    player, team, team_id, on_ms, sub_off_ms, card_ms, match_end_ms,
+    minutes_ms, the twelve metric counts and xg_units.
     """
-    keyed = timed_digest.where("subject_id IS NOT NULL").withColumn(
-        "order_key", F.expr("CASE WHEN first_half_ms IS NOT NULL THEN key_known ELSE key_unknown END")
-    )
     aggregates = [
         "max(own) AS has_own_row",
-        _first_non_null("player"),
-        _first_non_null("team"),
-        _first_non_null("team_id"),
+        *[_first_non_null(v, k) for v in ("player", "team", "team_id") for k in ("key_known", "key_unknown")],
         "min(CASE WHEN NOT own THEN sub_p1 END) AS on_p1",
         "min(CASE WHEN NOT own THEN sub_later END) AS on_later",
         "min(CASE WHEN own THEN sub_p1 END) AS off_p1",
         "min(CASE WHEN own THEN sub_later END) AS off_later",
         "min(CASE WHEN own THEN card_p1 END) AS card_p1",
         "min(CASE WHEN own THEN card_later END) AS card_later",
-        "max(first_half_ms) AS first_half_ms",
-        "max(second_half_ms) AS second_half_ms",
+        "max(half_end_1) AS half_end_1",
+        "max(half_end_2) AS half_end_2",
         *[f"sum(CASE WHEN own THEN {name} ELSE 0 END) AS {name}" for name in _TOTALS],
     ]
-    grouped = keyed.groupBy(*keys, "match_id", "subject_id").agg(*[F.expr(a) for a in aggregates])
-    bounds = grouped.selectExpr(
+    grouped = digest.groupBy(*keys, "match_id", "subject_id").agg(*[F.expr(a) for a in aggregates])
+    match = Window.partitionBy("match_id")
+    timed = grouped.withColumn("first_half_ms", F.max("half_end_1").over(match)).withColumn(
+        "second_half_ms", F.max("half_end_2").over(match)
+    ).where("subject_id IS NOT NULL")
+    bounds = timed.selectExpr(
         *keys,
         "match_id",
         "subject_id AS player_id",
         "has_own_row",
-        "player",
-        "team",
-        "team_id",
+        _pick("player"),
+        _pick("team"),
+        _pick("team_id"),
         f"{_earliest_elapsed('on_p1', 'on_later')} AS on_ms",
         f"{_earliest_elapsed('off_p1', 'off_later')} AS sub_off_ms",
         f"{_earliest_elapsed('card_p1', 'card_later')} AS card_ms",

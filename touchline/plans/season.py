@@ -19,7 +19,7 @@ def _digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _match_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PT.match_players(PT.with_period_lengths(_digest(spark, tables_dir)))
+    return PT.match_players(_digest(spark, tables_dir))
 
 
 def match_clock(spark: SparkSession, tables_dir: str) -> DataFrame:

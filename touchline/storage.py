@@ -26,9 +26,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared work folder (``spark.checkpoint.dir``)."""
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
