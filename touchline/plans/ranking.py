@@ -23,10 +23,8 @@ def peer_pool(spark: SparkSession, tables_dir: str, group: str = R.DEFAULT_GROUP
 def forward_np_goals_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forwards with at least 900 minutes ranked on non-penalty goals per 90."""
     pool = peer_pool(spark, tables_dir, "Forward", 900)
-    ranked = R.percentile_rank(pool, "np_goals_per90")
-    return pool.select("player_id", "player", "minutes", "np_goals_per90").join(
-        ranked.select("player_id", "percentile"), "player_id"
-    )
+    ranked = R.long_percentiles(pool, ["np_goals_per90"], carry=["player", "minutes"])
+    return ranked.select("player_id", "player", "minutes", F.col("value").alias("np_goals_per90"), "percentile")
 
 
 def percentile_rank(spark: SparkSession, tables_dir: str, metric: str = "np_goals_per90") -> DataFrame:
