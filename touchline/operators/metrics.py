@@ -41,10 +41,6 @@ def pass_completion_pct(attempted: Column, completed: Column) -> Column:
     return F.when(attempted > 0, F.lit(100.0) * completed.cast("double") / attempted.cast("double"))
 
 
-def npxg_from_units(units: Column) -> Column:
-    return units.cast("double") / F.lit(XG_SCALE)
-
-
 def modal_position(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The position each player holds on most of their rows.
 
