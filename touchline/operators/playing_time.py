@@ -31,6 +31,22 @@ def period_lengths_ms(digest: DataFrame) -> DataFrame:
     )
 
 
+def half_end_lengths_ms(events: DataFrame) -> DataFrame:
+    """match_id, first_half_ms, second_half_ms from the Half End rows alone.
+
+    The type predicate reaches the Parquet scan, so only those rows are read;
+    matches without a Half End are absent (their lengths are null after a
+    left join).
+    """
+    half_ends = events.where("type = 'Half End' AND period IN (1, 2)").select(
+        "match_id", "period", clock_ms("timestamp").alias("clock_ms")
+    )
+    return half_ends.groupBy("match_id").agg(
+        F.expr("max(CASE WHEN period = 1 THEN clock_ms END) AS first_half_ms"),
+        F.expr("max(CASE WHEN period = 2 THEN clock_ms END) AS second_half_ms"),
+    )
+
+
 def period_lengths(digest: DataFrame) -> DataFrame:
     return period_lengths_ms(digest).select(
         "match_id",

@@ -25,7 +25,7 @@ def _match_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elapsed match time of every event and its match's end."""
     events = read_events(spark, tables_dir)
-    return PT.match_clock(events, PT.period_lengths_ms(event_digest(events)))
+    return PT.match_clock(events, PT.half_end_lengths_ms(events))
 
 
 def period_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def period_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_period_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event row with its match's half lengths."""
     events = read_events(spark, tables_dir)
-    return PT.attach_period_lengths(events, PT.period_lengths_ms(event_digest(events)))
+    return PT.attach_period_lengths(events, PT.half_end_lengths_ms(events))
 
 
 def appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
