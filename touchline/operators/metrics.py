@@ -31,11 +31,6 @@ PLAYER_SEASON_COLUMNS = (
 )
 
 
-def per90(total: Column, minutes: Column) -> Column:
-    """Rate per 90 minutes; null unless minutes > 0."""
-    return F.when(minutes > 0, total.cast("double") * F.lit(90.0) / minutes)
-
-
 def pass_completion_pct(attempted: Column, completed: Column) -> Column:
     """Completed share of attempted passes in percent; null with no attempt."""
     return F.when(attempted > 0, F.lit(100.0) * completed.cast("double") / attempted.cast("double"))
