@@ -106,7 +106,7 @@ def publish(
     return stored
 
 
-def competition_manifest_stub(spark: SparkSession, tables_dir: str, competition_id: int, season_id: int) -> DataFrame:
+def _competition_manifest_stub(spark: SparkSession, tables_dir: str, competition_id: int, season_id: int) -> DataFrame:
     """(path, body) of an empty manifest for one competition, written when
     its pool is empty so the folder always has an index."""
     from touchline.plans.common import competitions
@@ -131,7 +131,7 @@ def export_peer_profiles(
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
     docs = _documents(spark, tables_dir, pool, (), floor, run_time(spark, tables_dir))
     work = new_run_dir(spark, "export")
-    stub = competition_manifest_stub(spark, tables_dir, competition_id, season_id)
+    stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, f"{work}/published", work, empty_manifests=stub)
     return stored.select("player_id", "slug", "path", "generated_at", "body")
 
@@ -142,7 +142,7 @@ def write_profile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pool = competition_pool(spark, tables_dir, competition_id, season_id)
     docs = _documents(spark, tables_dir, pool, (), R.DEFAULT_FLOOR, run_time(spark, tables_dir))
     work = new_run_dir(spark, "write")
-    stub = competition_manifest_stub(spark, tables_dir, competition_id, season_id)
+    stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     publish(spark, docs, f"{work}/published", work, empty_manifests=stub)
     return written_files(spark, f"{work}/published")
 
@@ -201,7 +201,7 @@ def refresh_season(
         .join(F.broadcast(names), COMPETITION_KEYS)
     )
     docs = _documents(spark, tables_dir, pool, (), floor, run_time(spark, tables_dir))
-    manifest = competition_manifest_stub(spark, tables_dir, competition_id, season_id)
+    manifest = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, f"{work}/published", work, empty_manifests=manifest)
     n_players = stored.count()
     manifest_path = manifest.first()["path"]
