@@ -74,14 +74,18 @@ NPXG_UNITS = (
 DISMISSAL = (
     f"(foul_committed_card IN ({sql_list(DISMISSAL_CARDS)}) OR bad_behaviour_card IN ({sql_list(DISMISSAL_CARDS)}))"
 )
-SUBJECTS = (
-    "CASE WHEN type = 'Substitution' AND substitution_replacement_id IS NOT NULL THEN array("
-    "named_struct('subject_id', player_id, 'own', true, 'player', player, 'team', team, 'team_id', team_id, 'position', position), "
-    "named_struct('subject_id', substitution_replacement_id, 'own', false, 'player', CAST(NULL AS STRING), "
-    "'team', CAST(NULL AS STRING), 'team_id', CAST(NULL AS BIGINT), 'position', CAST(NULL AS STRING))) "
-    "ELSE array(named_struct('subject_id', player_id, 'own', true, 'player', player, 'team', team, "
-    "'team_id', team_id, 'position', position)) END"
-)
+# Each event counts once for its own player (slot 1); a substitution counts a
+# second time for the player coming on (slot 2). The slot arrays are
+# constants, so the duplication allocates nothing per row.
+SLOTS = "CASE WHEN type = 'Substitution' AND substitution_replacement_id IS NOT NULL THEN array(1, 2) ELSE array(1) END"
+SUBJECT_COLUMNS = {
+    "subject_id": "CASE WHEN slot = 1 THEN player_id ELSE substitution_replacement_id END",
+    "own": "slot = 1",
+    "player": "CASE WHEN slot = 1 THEN player END",
+    "team": "CASE WHEN slot = 1 THEN team END",
+    "team_id": "CASE WHEN slot = 1 THEN team_id END",
+    "position": "CASE WHEN slot = 1 THEN position END",
+}
 
 
 def event_digest(events: DataFrame, threshold: float = DEFAULT_PROGRESSION_YARDS) -> DataFrame:
@@ -101,14 +105,15 @@ def event_digest(events: DataFrame, threshold: float = DEFAULT_PROGRESSION_YARDS
         F.expr(DISMISSAL).alias("dismissal"),
         *[F.expr(rule).alias(f"is_{name}") for name, rule in rules.items()],
         F.expr(NPXG_UNITS).alias("xg_units"),
-        F.expr(SUBJECTS).alias("subjects"),
+        "player_id", "substitution_replacement_id", "player", "team", "team_id", "position",
+        F.explode(F.expr(SLOTS)).alias("slot"),
     )
     rows = timed.select(
         "match_id", "period", "type", "clock_ms", "dismissal", "xg_units",
         *[f"is_{name}" for name in rules],
         order_key_known_half().alias("order_known"),
         order_key_unknown_half().alias("order_unknown"),
-        F.inline("subjects"),
+        *[F.expr(sql).alias(name) for name, sql in SUBJECT_COLUMNS.items()],
     )
     aggregates = [
         "count(1) AS n_rows",
