@@ -133,11 +133,16 @@ def long_percentiles(
     are computed across tasks by value ranges.
     """
     ids = [*pool_keys, "player_id", *carry]
-    long = pool.select(*ids, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
-        ids, list(metrics), "metric", "value"
-    )
+    columns = [*ids, *[F.col(m).cast("double").alias(m) for m in metrics]]
     partition = [*pool_keys, "metric"]
-    if max_window_values is not None and largest_partition(long, partition) > max_window_values:
+    if max_window_values is None:
+        return _windowed(pool.select(*columns).unpivot(ids, list(metrics), "metric", "value"), ids, partition)
+    # The size check and the ranking both read the pool; checkpointing it (one
+    # row per player) keeps its lineage to a single evaluation.
+    shared_dir(pool.sparkSession)
+    narrow = pool.select(*columns).checkpoint(eager=True)
+    long = narrow.unpivot(ids, list(metrics), "metric", "value")
+    if largest_partition(long, partition) > max_window_values:
         return _by_value_ranges(long, ids, partition)
     return _windowed(long, ids, partition)
 
