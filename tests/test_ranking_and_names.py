@@ -99,3 +99,22 @@ def test_range_ranking_equals_window_ranking(spark, small_tables):
     a = sorted(tuple(r) for r in by_window.select(*cols).collect())
     b = sorted(tuple(r) for r in by_ranges.select(*cols).collect())
     assert a == b and len(a) > 100
+
+
+def test_profile_rows_by_name_take_lowest_id_and_outsiders_raise(spark):
+    pool = spark.createDataFrame(
+        [(7, "Ana", "Center Forward", 1000.0, 1.0), (3, "Ana", "Left Wing", 950.0, 2.0), (5, "Bo", "Right Wing", 990.0, 3.0)],
+        "player_id bigint, player string, position string, minutes double, np_goals_per90 double",
+    )
+    assert R.player_id_by_name(pool, "Ana") == 3
+    with pytest.raises(KeyError):
+        R.player_id_by_name(pool, "ana")
+    chart = spark.createDataFrame(
+        [(1, "np_goals_per90", "NP goals", "Attacking", "attacking", True)],
+        "metric_ordinal int, metric string, label string, category_label string, category_key string, higher_is_better boolean",
+    )
+    rows = R.player_profile_rows(pool, 3, chart).collect()
+    assert [(r["metric"], r["column"], r["value"]) for r in rows] == [("NP goals", "np_goals_per90", 2.0)]
+    assert rows[0]["percentile"] == pytest.approx(200 / 3, rel=1e-12)
+    with pytest.raises(KeyError):
+        R.player_profile_rows(pool, 99, chart)

@@ -219,6 +219,14 @@ PROFILE_ROW_SCHEMA = (
 )
 
 
+def player_id_by_name(pool: DataFrame, name: str) -> int:
+    """The lowest player_id whose name is exactly ``name``; ``KeyError`` if none."""
+    row = pool.where(F.col("player") == F.lit(name)).agg(F.min("player_id")).first()
+    if row is None or row[0] is None:
+        raise KeyError(f"{name!r} is not in the comparison pool")
+    return int(row[0])
+
+
 def player_profile_rows(pool: DataFrame, player_id: int, enriched_metrics: DataFrame) -> DataFrame:
     """One pool player's chart metrics in chart order, ranked over the whole
     pool first; raises ``KeyError`` when the player is not in the pool."""

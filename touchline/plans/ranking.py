@@ -61,15 +61,20 @@ def busiest_pool_player(pool: DataFrame) -> int | None:
     return None if row is None else int(row["player_id"])
 
 
-def player_profile_rows(spark: SparkSession, tables_dir: str, player_id: int | None = None) -> DataFrame:
+def player_profile_rows(
+    spark: SparkSession, tables_dir: str, player_id: int | None = None, player_name: str | None = None
+) -> DataFrame:
     """One pool player's chart metrics with value, percentile and category.
 
-    Without a player_id the pool member with the most minutes is shown, and
-    an empty pool shows nothing; a given player outside the pool raises
+    The player is given by id, or by exact name (the lowest id carrying it);
+    with neither, the pool member with the most minutes is shown, and an
+    empty pool shows nothing. A given player outside the pool raises
     ``KeyError``.
     """
     pool = peer_pool(spark, tables_dir)
     enriched = R.category_enrichment(read_table(spark, tables_dir, "chart_metrics"), read_table(spark, tables_dir, "metric_categories"))
+    if player_id is None and player_name is not None:
+        player_id = R.player_id_by_name(pool, player_name)
     chosen = busiest_pool_player(pool) if player_id is None else player_id
     if chosen is None:
         return spark.createDataFrame([], R.PROFILE_ROW_SCHEMA)
