@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -81,3 +82,9 @@ class Encoder:
 
     def count(self, text: str) -> int:
         return len(self.ids(text))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(content: str) -> Encoder:
+    """The encoder of a tokenizer file's content, made once in each worker."""
+    return Encoder(content)

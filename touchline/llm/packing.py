@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import slices
-from touchline.llm.bpe import Encoder, read_tokenizer
+from touchline.llm.bpe import read_tokenizer, shared_encoder
 
 SEQUENCE_TOKENS = 1024
 GROUP_DOCUMENTS = 16_384
@@ -66,7 +66,7 @@ def pack(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUE
     shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared_encoder(shared.value)
         following = TaskContext.get().partitionId() << COUNT_BITS
         rest: list[tuple] = []
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import slices
-from touchline.llm.bpe import Encoder, read_tokenizer
+from touchline.llm.bpe import read_tokenizer, shared_encoder
 
 CACHE_ENTRIES = 600_000
 FREQUENT_ENTRIES = 65_536
@@ -43,7 +43,7 @@ class PreTokenCounter:
     """
 
     def __init__(self, content: str, frequent: dict[str, int] | None = None, cache_entries: int = CACHE_ENTRIES):
-        self.encoder = Encoder(content)
+        self.encoder = shared_encoder(content)
         self.frequent = frequent or {}
         self.limit = len(self.frequent) + cache_entries
         self.lengths: dict[str, int | None] = dict(self.frequent)
@@ -70,6 +70,17 @@ class PreTokenCounter:
         return found
 
 
+_counters: dict[str, PreTokenCounter] = {}
+
+
+def worker_counter(content: str, frequent: dict[str, int]) -> PreTokenCounter:
+    """The counter of this worker, whose cache serves all its tasks."""
+    if content not in _counters:
+        _counters.clear()
+        _counters[content] = PreTokenCounter(content, frequent)
+    return _counters[content]
+
+
 def frequent_pre_tokens(documents: DataFrame, content: str, rows: int = FREQUENT_FROM_ROWS, entries: int = FREQUENT_ENTRIES) -> dict[str, int]:
     """Lengths of the pre-tokens most frequent in the first ``rows`` texts.
 
@@ -101,7 +112,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((content, frequent_pre_tokens(documents, content)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PreTokenCounter(*shared.value)
+        counter = worker_counter(*shared.value)
         for batch in slices(batches):
             counts = counter.counts(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
