@@ -82,7 +82,8 @@ def worker_counter(content: str, frequent: dict[str, int]) -> PreTokenCounter:
 
 
 def frequent_pre_tokens(documents: DataFrame, content: str, rows: int = FREQUENT_FROM_ROWS, entries: int = FREQUENT_ENTRIES) -> dict[str, int]:
-    """Lengths of the pre-tokens most frequent in the first ``rows`` texts.
+    """Lengths of the pre-tokens most frequent in about ``rows`` texts, chosen
+    by a hash of doc_id.
 
     The table only saves work: counts don't depend on what it holds.
     """
@@ -97,7 +98,9 @@ def frequent_pre_tokens(documents: DataFrame, content: str, rows: int = FREQUENT
         counter.learn([pieces])
         yield pa.RecordBatch.from_pydict({"piece": pieces, "n": [counter.lengths[p] for p in pieces]}, pa.schema([("piece", pa.string()), ("n", pa.int64())]))
 
-    texts = documents.where("text IS NOT NULL").select("text").limit(rows).coalesce(1)
+    share = rows / max(rows, documents.count())
+    chosen = documents.where("text IS NOT NULL").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < share * 1_000_000_000)
+    texts = chosen.select("text").repartition(1)
     return {r["piece"]: r["n"] for r in texts.mapInArrow(tally, "piece string, n long").collect()}
 
 
