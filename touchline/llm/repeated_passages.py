@@ -6,6 +6,9 @@ packed string to the bucket of that minimiser, where equal windows of all
 documents meet: far fewer bytes move than with a row for each window. In a
 bucket the strings arrive sorted by document, so one pass finds for each window
 whether an earlier document has it.
+
+Most minimisers occur in one document only. A first pass over bare minimisers
+finds those of several documents, and only their strings travel.
 """
 
 from __future__ import annotations
@@ -24,13 +27,17 @@ from touchline.llm.batches import words
 WINDOW_WORDS = 13
 #: Words whose joint hash picks the bucket. Groups of several words keep common
 #: words from filling one bucket.
-MINIMISER_WORDS = 3
+MINIMISER_WORDS = 4
+#: Minimisers are hashes of so many bits. Equal ones only send strings to the same
+#: bucket, where the words decide.
+MINIMISER_BITS = 48
 SLICE_BYTES = 8_000_000
+SLICE_WORDS = 2_000_000
 
 PACKED = pa.schema([("minimiser", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("n_windows", pa.int32()), ("packed", pa.binary())])
 RANGES = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
-ADDED = T.StructType.fromDDL("n_words long, n_removed long, kept_text string")
+ADDED = T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType()).add("kept_text", T.StringType())
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -55,29 +62,89 @@ def super_windows(text_words: list[bytes], window: int = WINDOW_WORDS) -> Iterat
     for i in range(width):
         mixed = (mixed ^ hashes[i:len(hashes) - width + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    least = sliding_min(mixed, window - width + 1).view(np.int64)
+    least = (sliding_min(mixed, window - width + 1) >> np.uint64(64 - MINIMISER_BITS)).astype(np.int64)
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     return zip(least[starts].tolist(), starts.tolist(), np.append(starts[1:], count).tolist())
 
 
+def list_minimisers(batches: Iterable[pa.RecordBatch], parts: int, window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
+    """(part, settled, minimisers, doc_ids) of texts (own_id, text), as
+    compressed columns for each part.
+
+    Of a minimiser that several documents of a slice have, two documents go to
+    its part; for the others the matter is settled, and they are dealt out
+    evenly, so a passage in very many documents doesn't fill its part.
+    """
+    found: list[tuple[int, int]] = []
+    size = 0
+
+    def columns() -> pa.RecordBatch:
+        pairs = np.unique(np.array(found, np.int64), axis=0)
+        minimisers, doc_ids = pairs.T
+        starts = np.append(True, minimisers[1:] != minimisers[:-1])
+        ends = np.append(starts[1:], True)
+        settled = ~(starts | ends)
+        part = np.where(settled, doc_ids, minimisers) % parts + parts * settled
+        order = np.lexsort((doc_ids, part))
+        cuts = np.flatnonzero(np.append(True, np.diff(part[order]) != 0))
+        rows = []
+        for at in np.split(order, cuts[1:]):
+            low_bytes = np.ascontiguousarray(minimisers[at].astype("<i8")).view(np.uint8).reshape(-1, 8)[:, :MINIMISER_BITS // 8]
+            rows.append((int(part[at[0]]) % parts, bool(settled[at[0]]), low_bytes.tobytes(), pa.compress(np.diff(doc_ids[at], prepend=0).tobytes(), "zstd", asbytes=True), len(at)))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "settled", "minimisers", "doc_ids", "n"])
+
+    for batch in batches:
+        for own_id, text in zip(batch.column("own_id").to_pylist(), batch.column("text")):
+            text_words = words(text.as_py())
+            found.extend((minimiser, own_id) for minimiser, _, _ in super_windows(text_words, window))
+            size += len(text_words)
+            if size >= SLICE_WORDS:
+                yield columns()
+                found, size = [], 0
+    if found:
+        yield columns()
+
+
+def shared_by_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(own_id, minimiser) for the minimisers in a part that two documents or
+    more have."""
+    minimisers, doc_ids, settled = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    for batch in batches:
+        for sure, low_bytes, packed_ids, n in zip(*(batch.column(c).to_pylist() for c in ("settled", "minimisers", "doc_ids", "n"))):
+            padded = np.zeros((n, 8), np.uint8)
+            padded[:, :MINIMISER_BITS // 8] = np.frombuffer(low_bytes, np.uint8).reshape(n, -1)
+            minimisers.append(padded.view("<i8").ravel())
+            doc_ids.append(np.cumsum(np.frombuffer(pa.decompress(packed_ids, 8 * n, "zstd"), np.int64)))
+            settled.append(np.full(n, sure))
+    minimiser, doc_id, sure = map(np.concatenate, (minimisers, doc_ids, settled))
+    order = np.lexsort((doc_id, minimiser))
+    minimiser, doc_id, sure = minimiser[order], doc_id[order], sure[order]
+    starts = np.flatnonzero(np.append(True, minimiser[1:] != minimiser[:-1])) if len(minimiser) else np.zeros(0, int)
+    sizes = np.diff(np.append(starts, len(minimiser)))
+    several = np.repeat(doc_id[starts] != doc_id[starts + sizes - 1], sizes) | sure
+    yield pa.RecordBatch.from_arrays([pa.array(doc_id[several]), pa.array(minimiser[several])], ["own_id", "minimiser"])
+
+
 def pack_windows(batches: Iterable[pa.RecordBatch], window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
-    """Packed strings of each text (doc_id, text_hash, text).
+    """Packed strings of texts (own_id, own_hash, text) for their listed
+    minimisers.
 
     Where several documents of a slice have the same string, only that of the
-    smallest doc_id goes to its bucket. The others are repeats whatever other
-    slices hold; they travel without their words, dealt out by document, so a
-    passage in very many documents doesn't fill its bucket.
+    smallest id goes to its bucket. The others are repeats whatever other
+    slices hold; they travel without their words, dealt out by document.
     """
     rows: list[tuple] = []
     size = 0
     for batch in batches:
-        for i in range(batch.num_rows):
-            doc_id, text_hash, text = (c[i].as_py() for c in batch.columns)
-            text_words = words(text)
+        for own_id, own_hash, text, listed in zip(*(batch.column(c) for c in ("own_id", "own_hash", "text", "minimisers"))):
+            if not listed.is_valid:
+                continue
+            text_words, shared = words(text.as_py()), set(listed.as_py())
             for minimiser, start, end in super_windows(text_words, window):
-                packed = b" ".join(text_words[start:end + window - 1])
-                rows.append((minimiser, doc_id, text_hash, start, end - start, packed))
-                size += len(packed)
+                if minimiser in shared:
+                    packed = b" ".join(text_words[start:end + window - 1])
+                    rows.append((minimiser, own_id.as_py(), own_hash.as_py(), start, end - start, packed))
+                    size += len(packed)
             if size >= SLICE_BYTES:
                 yield first_holders(rows)
                 rows, size = [], 0
@@ -136,13 +203,14 @@ def cut_ranges(batches: Iterable[pa.RecordBatch], keep: Sequence[str]) -> Iterat
     with the ranges to cut."""
     for batch in batches:
         counts, removed, kept = [], [], []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges").to_pylist()):
+        for text, (own_hash, ranges) in zip(batch.column("text"), zip(batch.column("own_hash").to_pylist(), batch.column("ranges").to_pylist())):
             text_words = words(text.as_py())
             counts.append(len(text_words))
             if ranges:
                 stays = np.ones(len(text_words), bool)
                 for r in ranges:
-                    stays[r["start"]:r["stop"]] = False
+                    if r["text_hash"] == own_hash:
+                        stays[r["start"]:r["stop"]] = False
                 text_words = [text_words[i] for i in np.flatnonzero(stays)]
             removed.append(counts[-1] - len(text_words))
             kept.append(b" ".join(text_words))
@@ -163,17 +231,23 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, keep
     a row without doc_id is kept whole. Columns besides doc_id and text are
     ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    packed = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        lambda batches: pack_windows(batches, window),
-        "minimiser long, doc_id long, text_hash long, start int, n_windows int, packed binary",
+    others = [c for c in keep if c != "text"]
+    # Both uses below read this one exchange, as they take the same columns.
+    texts = documents.select("text", *others, F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash")).repartition("own_id")
+
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = (
+        documents.select(F.col("doc_id").cast("long").alias("own_id"), "text").where("own_id IS NOT NULL AND text IS NOT NULL")
+        .mapInArrow(lambda batches: list_minimisers(batches, parts, window), "part long, settled boolean, minimisers binary, doc_ids binary, n long")
+        .repartition("part").mapInArrow(shared_by_documents, "own_id long, minimiser long")
+        .groupBy("own_id").agg(F.collect_list("minimiser").alias("minimisers"))
     )
     ranges = (
-        packed.repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
+        texts.join(shared, "own_id", "left").select(*texts.columns, "minimisers")
+        .mapInArrow(lambda batches: pack_windows(batches, window), "minimiser long, doc_id long, text_hash long, start int, n_windows int, packed binary")
+        .repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
         .mapInArrow(lambda batches: repeated_ranges(batches, window), "doc_id long, text_hash long, start int, stop int")
-        .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+        .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_set(F.struct("text_hash", "start", "stop")).alias("ranges"))
     )
-    rows = documents.select("text", *(c for c in keep if c != "text")).withColumns({"own_id": F.col("doc_id").cast("long"), "own_hash": F.xxhash64("text")})
-    matches = (F.col("own_id") == ranges["doc_id"]) & (F.col("own_hash") == ranges["text_hash"])
-    joined = rows.join(ranges, matches, "left").select(*(rows[c] for c in {"text": 0, **dict.fromkeys(keep)}), "ranges")
+    joined = texts.join(ranges, "own_id", "left").select("text", *others, "own_hash", "ranges")
     return joined.mapInArrow(lambda batches: cut_ranges(batches, keep), T.StructType([*documents.select(*keep).schema, *ADDED]))
