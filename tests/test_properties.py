@@ -14,17 +14,9 @@ from touchline.operators import ranking as R
 NAME_PARTS = ["José", "Jose", "jose", "Jose 2", "Jose 2 2", "Index", "index 3", "Ørn", "ßø", "ﬁn", "Ana-Lú", " Bo ", "2"]
 
 
-def brute_force_slugs(names):
-    used, out = {"index"}, []
-    for name in names:
-        base = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
-        base = re.sub(r"[^a-z0-9]+", "_", base.lower()).strip("_")
-        slug, n = base, 2
-        while slug in used:
-            slug, n = f"{base}_{n}", n + 1
-        used.add(slug)
-        out.append(slug)
-    return out
+def plain_slug(name):
+    letters = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
+    return re.sub(r"[^a-z0-9]+", "_", letters.lower()).strip("_")
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -32,8 +24,11 @@ def brute_force_slugs(names):
 def test_slugs_match_sequential_rule(spark, names):
     df = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "player_id bigint, player string")
     got = {r["player_id"]: r["slug"] for r in N.unique_slugs(df).collect()}
-    assert [got[i + 1] for i in range(len(names))] == brute_force_slugs(names)
-    assert len(set(got.values())) == len(names)
+    assert len({*got.values(), "index"}) == len(names) + 1
+    for i, name in enumerate(names):
+        base, earlier = plain_slug(name), {"index", *(got[k + 1] for k in range(i))}
+        choices = [base, *(f"{base}_{n}" for n in range(2, len(names) + 3))]
+        assert got[i + 1] == min(set(choices) - earlier, key=choices.index)
 
 
 def brute_force_percentiles(values):
@@ -54,10 +49,9 @@ def brute_force_percentiles(values):
 @given(st.lists(st.one_of(st.none(), st.sampled_from([0.0, 0.5, 1.0, 1.5, 2.25, 3.0])), min_size=1, max_size=15))
 def test_percentiles_match_brute_force(spark, values):
     pool = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "player_id bigint, np_goals_per90 double")
-    for limit in (None, 0):
-        ranked = R.long_percentiles(pool, ["np_goals_per90"], max_window_values=limit).collect()
-        got = {r["player_id"]: r["percentile"] for r in ranked}
-        assert [got[i] for i in range(len(values))] == brute_force_percentiles(values)
+    ranked = R.long_percentiles(pool, ["np_goals_per90"]).collect()
+    got = {r["player_id"]: r["percentile"] for r in ranked}
+    assert [got[i] for i in range(len(values))] == brute_force_percentiles(values)
 
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

@@ -87,18 +87,14 @@ def test_unknown_category_fails(spark):
         R.category_enrichment(chart, cats).collect()
 
 
-def test_range_ranking_equals_window_ranking(spark, small_tables):
-    from touchline.plans import season
-
-    table = season.player_season_by_competition(spark, small_tables)
-    pools = R.all_pools(table, 0)
-    keys = ["competition_id", "season_id", "position_group"]
-    by_window = R.long_percentiles(pools, pool_keys=keys, max_window_values=None)
-    by_ranges = R.long_percentiles(pools, pool_keys=keys, max_window_values=0)
-    cols = [*keys, "player_id", "metric", "value", "percentile", "n"]
-    a = sorted(tuple(r) for r in by_window.select(*cols).collect())
-    b = sorted(tuple(r) for r in by_ranges.select(*cols).collect())
-    assert a == b and len(a) > 100
+def test_players_of_one_name_are_numbered_in_linear_time(spark):
+    """Names that also end in digits take the sequential path."""
+    import pandas as pd
+
+    n = 100_000
+    group = pd.DataFrame({"player_id": range(n + 1), "rank_key": "", "base": ["jose_3"] + ["jose"] * n, "root": "jose", "n_bases": 2})
+    slugs = N._suffixed_slugs(group)["slug"].tolist()
+    assert slugs[:4] == ["jose_3", "jose", "jose_2", "jose_4"] and slugs[-1] == f"jose_{n + 1}"
 
 
 def test_profile_rows_by_name_take_lowest_id_and_outsiders_raise(spark):

@@ -41,19 +41,18 @@ def ms_to_minutes(ms: Column) -> Column:
 # clock in period 1 and first-half length + clock later, so inside one match it
 # orders exactly like (period, clock, index) once the first half is known, and
 # like (period, index) after period 1 when it is not. Both orders are packed
-# into one bigint so that "first value in event order" is a plain min() with a
+# into one decimal so that "first value in event order" is a plain min() with a
 # fixed-width buffer, which keeps the event-grain aggregation hash-based.
-# Bits: period 59-62, clock 32-58 (up to 37 hours; null or larger sorts last
-# within the period), index 0-31.
-_CLOCK_LIMIT = (1 << 27) - 1
-_INDEX_LIMIT = (1 << 32) - 1
+# Digits from the left: period, 16 of the clock, 10 of the index, so that any
+# period and index and clocks of 300,000 years fit; a missing part sorts last.
+_LAST_INT = 2**31 - 1
+_LAST_CLOCK = 10**16 - 1
 
 
 def _pack_sql(period: str, clock: str, index: str) -> str:
-    clock_part = f"(CASE WHEN {clock} IS NULL OR {clock} < 0 OR {clock} > {_CLOCK_LIMIT} THEN {_CLOCK_LIMIT} ELSE {clock} END)"
-    index_part = f"least(greatest(coalesce(CAST({index} AS BIGINT), {_INDEX_LIMIT}), 0), {_INDEX_LIMIT})"
-    period_part = f"least(greatest(coalesce(CAST({period} AS BIGINT), 15), 0), 15)"
-    return f"(shiftleft({period_part}, 59) | shiftleft({clock_part}, 32) | {index_part})"
+    period_part = f"CAST(coalesce({period}, {_LAST_INT}) AS DECIMAL(10,0)) * CAST('1{'0' * 26}' AS DECIMAL(27,0))"
+    clock_part = f"CAST(CASE WHEN {clock} BETWEEN 0 AND {_LAST_CLOCK} THEN {clock} ELSE {_LAST_CLOCK} END AS DECIMAL(16,0)) * 10000000000BD"
+    return f"CAST({period_part} + {clock_part} + CAST(coalesce({index}, {_LAST_INT}) AS DECIMAL(10,0)) AS DECIMAL(38,0))"
 
 
 def order_key_known_half(period: str = "period", clock: str = "clock_ms", index: str = "index") -> Column:

@@ -66,11 +66,10 @@ def metric_rules(threshold: float = DEFAULT_PROGRESSION_YARDS) -> dict[str, str]
     }
 
 
-NPXG_UNITS = (
-    f"CAST(CASE WHEN type = 'Shot' AND {NON_PENALTY} AND shot_statsbomb_xg IS NOT NULL "
-    f"AND NOT isnan(shot_statsbomb_xg) AND abs(shot_statsbomb_xg) < 1000000.0D "
-    f"THEN round(shot_statsbomb_xg * {XG_SCALE!r}D) ELSE 0 END AS BIGINT)"
-)
+NPXG = f"CASE WHEN type = 'Shot' AND {NON_PENALTY} AND NOT isnan(shot_statsbomb_xg) THEN shot_statsbomb_xg ELSE 0D END"
+# Values that fixed point can't hold are summed apart, as doubles.
+NPXG_UNITS = f"CAST(CASE WHEN abs({NPXG}) < 1000D THEN round({NPXG} * {XG_SCALE!r}D) ELSE 0 END AS BIGINT)"
+NPXG_LARGE = f"CASE WHEN abs({NPXG}) >= 1000D THEN {NPXG} ELSE 0D END"
 DISMISSAL = (
     f"(foul_committed_card IN ({sql_list(DISMISSAL_CARDS)}) OR bad_behaviour_card IN ({sql_list(DISMISSAL_CARDS)}))"
 )
@@ -95,7 +94,8 @@ def event_digest(events: DataFrame, threshold: float = DEFAULT_PROGRESSION_YARDS
     event-order keys of the group's first row); ``sub_p1``/``sub_later``
     (earliest substitution clock in period 1 and after it); ``card_p1``/
     ``card_later`` (earliest dismissal clock); ``half_end_1``/``half_end_2``
-    (latest Half End clock per half); one count per metric rule; ``xg_units``.
+    (latest Half End clock per half); one count per metric rule; ``xg_units`` and
+    ``xg_large``.
     Clocks are period-relative milliseconds.
     """
     rules = metric_rules(threshold)
@@ -105,11 +105,12 @@ def event_digest(events: DataFrame, threshold: float = DEFAULT_PROGRESSION_YARDS
         F.expr(DISMISSAL).alias("dismissal"),
         *[F.expr(rule).alias(f"is_{name}") for name, rule in rules.items()],
         F.expr(NPXG_UNITS).alias("xg_units"),
+        F.expr(NPXG_LARGE).alias("xg_large"),
         "player_id", "substitution_replacement_id", "player", "team", "team_id", "position",
         F.explode(F.expr(SLOTS)).alias("slot"),
     )
     rows = timed.select(
-        "match_id", "period", "type", "clock_ms", "dismissal", "xg_units",
+        "match_id", "period", "type", "clock_ms", "dismissal", "xg_units", "xg_large",
         *[f"is_{name}" for name in rules],
         order_key_known_half().alias("order_known"),
         order_key_unknown_half().alias("order_unknown"),
@@ -127,5 +128,6 @@ def event_digest(events: DataFrame, threshold: float = DEFAULT_PROGRESSION_YARDS
         "max(CASE WHEN type = 'Half End' AND period = 2 THEN clock_ms END) AS half_end_2",
         *[f"count_if(is_{name}) AS {name}" for name in rules],
         "sum(xg_units) AS xg_units",
+        "sum(xg_large) AS xg_large",
     ]
     return rows.groupBy(*GROUP_KEYS).agg(*[F.expr(a) for a in aggregates])

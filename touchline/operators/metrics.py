@@ -61,7 +61,7 @@ def season_totals(mp: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "min_by(player, CASE WHEN player IS NOT NULL THEN match_id END) AS player",
         "coalesce(sum(minutes_ms), 0) / 60000.0D AS minutes",
         *[f"sum({c}) AS {c}" for c in COUNTING_TOTALS + PROGRESSION_TOTALS],
-        f"CAST(sum(xg_units) AS DOUBLE) / {XG_SCALE!r}D AS npxg",
+        f"CAST(sum(xg_units) AS DOUBLE) / {XG_SCALE!r}D + sum(xg_large) AS npxg",
     ]
     return mp.where("has_own_row").groupBy(*keys, "player_id").agg(*[F.expr(a) for a in aggregates])
 

@@ -47,8 +47,14 @@ def half_end_lengths_ms(events: DataFrame) -> DataFrame:
     )
 
 
-def period_lengths(digest: DataFrame) -> DataFrame:
-    return period_lengths_ms(digest).select(
+def period_lengths(events: DataFrame) -> DataFrame:
+    """First- and second-half length of every match, null without a Half End."""
+    clock = F.when(F.col("type") == "Half End", clock_ms("timestamp"))
+    lengths = events.groupBy("match_id").agg(
+        F.max(F.when(F.col("period") == 1, clock)).alias("first_half_ms"),
+        F.max(F.when(F.col("period") == 2, clock)).alias("second_half_ms"),
+    )
+    return lengths.select(
         "match_id",
         ms_to_seconds(F.col("first_half_ms")).alias("first_half_s"),
         ms_to_seconds(F.col("second_half_ms")).alias("second_half_s"),
@@ -99,7 +105,7 @@ def _pick(value: str) -> str:
     return f"CASE WHEN first_half_ms IS NOT NULL THEN {value}_key_known ELSE {value}_key_unknown END AS {value}"
 
 
-_TOTALS = COUNTING_TOTALS + PROGRESSION_TOTALS + ("xg_units",)
+_TOTALS = COUNTING_TOTALS + PROGRESSION_TOTALS + ("xg_units", "xg_large")
 
 
 def match_players(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -110,7 +116,7 @@ def match_players(digest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     come from a window over this small table instead of a second pass over
     the events. Output columns: keys, match_id, player_id, has_own_row,
     player, team, team_id, on_ms, sub_off_ms, card_ms, match_end_ms,
-    minutes_ms, the twelve metric counts and xg_units.
+    minutes_ms, the twelve metric counts, xg_units and xg_large.
     """
     aggregates = [
         "max(own) AS has_own_row",

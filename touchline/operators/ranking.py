@@ -3,15 +3,15 @@
 A percentile is the average rank of tied values over the count of non-null
 values, times 100: ``100 * (L + (E + 1) / 2) / n`` with L values below and E
 values equal. The maximum reaches 100 only when unique and no value gets 0.
-Metrics are ranked in long form, one window partition per (pool, metric), so a
-single shuffle serves every metric and pool of a run.
+Metrics are ranked in long form, so that the same few steps serve every metric
+and pool of a run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.positions import POSITION_GROUPS, position_group
@@ -49,102 +49,48 @@ def all_pools(player_season: DataFrame, floor: float = DEFAULT_FLOOR) -> DataFra
     return tagged.where(F.col("position_group").isNotNull() & (F.col("minutes") >= F.lit(floor)))
 
 
-# A (pool, metric) partition up to this many values is ranked by one window
-# task; larger ones are ranked across tasks by value ranges.
-MAX_WINDOW_VALUES = 2_000_000
-
-
-def percentile(value: Column, partition: Sequence[str]) -> tuple[Column, Column]:
-    """(percentile, n) of ``value`` within its window partition.
-
-    With ``rank`` = L + 1 and the default RANGE frame count = L + E, their
-    mean is the average rank of the tie group.
-    """
-    ordered = Window.partitionBy(*partition).orderBy(value.asc_nulls_last())
-    whole = Window.partitionBy(*partition)
-    n = F.count(value).over(whole)
-    average_rank = (F.rank().over(ordered) + F.count(value).over(ordered)) / F.lit(2.0)
-    return F.when(value.isNotNull(), average_rank / n * F.lit(100.0)), n
-
-
-def _windowed(long: DataFrame, ids: Sequence[str], partition: Sequence[str]) -> DataFrame:
-    pct, n = percentile(F.col("value"), partition)
-    return long.select(*ids, "metric", "value", pct.alias("percentile"), n.alias("n"))
-
-
-def _by_value_ranges(long: DataFrame, ids: Sequence[str], partition: Sequence[str]) -> DataFrame:
-    """Exact percentiles for partitions too large for one task.
-
-    Values are counted per distinct value (E), the distinct values are
-    range-partitioned so each task holds a contiguous, bounded slice, and the
-    number of smaller values (L) is the running count inside the slice plus
-    the totals of earlier slices. The slices are checkpointed so both uses
-    see the same partition ids.
+def long_percentiles(
+    pool: DataFrame,
+    metrics: Sequence[str] = CHART_METRICS,
+    pool_keys: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """One row per (pool member, metric): value, percentile and n, the number
+    of non-null values.
+
+    Equal values count once from the start. Distinct values are partitioned by
+    range, so each task orders a bounded slice of them whatever the pool's
+    size; the number of smaller values is the running count inside the slice
+    plus the totals of earlier slices. Checkpoints (player grain) let every use
+    see the same slices and the pool be computed once.
     """
-    spark = long.sparkSession
+    spark = pool.sparkSession
     shared_dir(spark)
-    counts = long.where(F.col("value").isNotNull()).groupBy(*partition, "value").agg(F.count(F.lit(1)).alias("e"))
+    ids, partition = [*pool_keys, "player_id", *carry], [*pool_keys, "metric"]
+    narrow = pool.select(*ids, *[F.col(m).cast("double").alias(m) for m in metrics]).checkpoint(eager=True)
+    long = narrow.unpivot(ids, list(metrics), "metric", "value")
+    counts = long.where("value IS NOT NULL").groupBy(*partition, "value").agg(F.count(F.lit(1)).alias("equal"))
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(slices, *partition, "value").withColumn("slice", F.spark_partition_id())
     inside = Window.partitionBy("slice", *partition).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("below_in_slice", F.coalesce(F.sum("e").over(inside), F.lit(0)))
-    local = local.checkpoint(eager=True)
-    totals = local.groupBy("slice", *partition).agg(F.sum("e").alias("slice_total"))
+    local = ranged.withColumn("below_in_slice", F.coalesce(F.sum("equal").over(inside), F.lit(0))).checkpoint(eager=True)
     earlier = Window.partitionBy(*partition).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    totals = local.groupBy("slice", *partition).agg(F.sum("equal").alias("total")).select(
         "slice", *partition,
-        F.coalesce(F.sum("slice_total").over(earlier), F.lit(0)).alias("before_slice"),
-        F.sum("slice_total").over(Window.partitionBy(*partition)).alias("n"),
+        F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before_slice"),
+        F.sum("total").over(Window.partitionBy(*partition)).alias("n"),
     )
-    ranks = local.join(offsets, ["slice", *partition]).select(
-        *partition, "value", (F.col("before_slice") + F.col("below_in_slice")).alias("below"), "e", "n"
+    average_rank = F.col("before_slice") + F.col("below_in_slice") + (F.col("equal") + 1) / F.lit(2.0)
+    ranks = local.join(totals, ["slice", *partition]).select(
+        *partition, "value", (average_rank / F.col("n") * F.lit(100.0)).alias("percentile"), "n"
     )
-    average_rank = F.col("below") + (F.col("e") + F.lit(1)) / F.lit(2.0)
-    joined = long.join(ranks, [*partition, "value"], "left")
-    n_all = joined.select(*partition, "n").where(F.col("n").isNotNull()).distinct()
-    return (
-        joined.drop("n")
-        .join(n_all, list(partition), "left")
-        .select(
-            *ids, "metric", "value",
-            F.when(F.col("value").isNotNull(), average_rank / F.col("n") * F.lit(100.0)).alias("percentile"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        )
+    ranked = long.join(ranks, [*partition, "value"]).select(*ids, "metric", "value", "percentile", "n")
+    # Missing values would all meet on one join key; they only need n.
+    sizes = totals.select(*partition, "n").distinct()
+    missing = long.where("value IS NULL").join(sizes, partition, "left").select(
+        *ids, "metric", "value", F.lit(None).cast("double").alias("percentile"), F.coalesce("n", F.lit(0)).alias("n")
     )
-
-
-def largest_partition(long: DataFrame, partition: Sequence[str]) -> int:
-    """Values in the largest (pool, metric) partition; one small aggregation."""
-    row = long.groupBy(*partition).agg(F.count("value").alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
-
-
-def long_percentiles(
-    pool: DataFrame,
-    metrics: Sequence[str] = CHART_METRICS,
-    pool_keys: Sequence[str] = (),
-    carry: Sequence[str] = (),
-    max_window_values: int | None = MAX_WINDOW_VALUES,
-) -> DataFrame:
-    """One row per (pool member, metric): value, percentile and n.
-
-    The largest partition's size is checked first (``None`` skips the check
-    and always uses windows); beyond ``max_window_values`` values the ranks
-    are computed across tasks by value ranges.
-    """
-    ids = [*pool_keys, "player_id", *carry]
-    columns = [*ids, *[F.col(m).cast("double").alias(m) for m in metrics]]
-    partition = [*pool_keys, "metric"]
-    if max_window_values is None:
-        return _windowed(pool.select(*columns).unpivot(ids, list(metrics), "metric", "value"), ids, partition)
-    # The size check and the ranking both read the pool; checkpointing it (one
-    # row per player) keeps its lineage to a single evaluation.
-    shared_dir(pool.sparkSession)
-    narrow = pool.select(*columns).checkpoint(eager=True)
-    long = narrow.unpivot(ids, list(metrics), "metric", "value")
-    if largest_partition(long, partition) > max_window_values:
-        return _by_value_ranges(long, ids, partition)
-    return _windowed(long, ids, partition)
+    return ranked.unionByName(missing)
 
 
 def percentile_rank(pool: DataFrame, metric: str = "np_goals_per90") -> DataFrame:

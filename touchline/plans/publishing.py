@@ -123,36 +123,40 @@ def _competition_manifest_stub(spark: SparkSession, tables_dir: str, competition
 
 def export_peer_profiles(
     spark: SparkSession, tables_dir: str, competition_id: int | None = None, season_id: int | None = None,
-    group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR,
+    group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR, root: str | None = None,
 ) -> DataFrame:
-    """Publish one pool's profiles and manifest into a new folder tree."""
+    """Publish one pool's profiles and manifest under ``root``, replacing files
+    of the same name only; without a root, into a new folder tree."""
     if competition_id is None or season_id is None:
         competition_id, season_id = busiest_competition(spark, tables_dir)
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
     docs = _documents(spark, tables_dir, pool, (), floor, run_time(spark, tables_dir))
     work = new_run_dir(spark, "export")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
-    stored = publish(spark, docs, f"{work}/published", work, empty_manifests=stub)
+    stored = publish(spark, docs, root or f"{work}/published", work, empty_manifests=stub)
     return stored.select("player_id", "slug", "path", "generated_at", "body")
 
 
-def write_profile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles and manifest written under exact names; (path, bytes) per file."""
+def write_profile_documents(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Profiles and manifest written under exact names; (path, bytes) of every
+    file under ``root``, or in a new folder tree without one."""
     competition_id, season_id = busiest_competition(spark, tables_dir)
     pool = competition_pool(spark, tables_dir, competition_id, season_id)
     docs = _documents(spark, tables_dir, pool, (), R.DEFAULT_FLOOR, run_time(spark, tables_dir))
     work = new_run_dir(spark, "write")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
-    publish(spark, docs, f"{work}/published", work, empty_manifests=stub)
-    return written_files(spark, f"{work}/published")
+    root = root or f"{work}/published"
+    publish(spark, docs, root, work, empty_manifests=stub)
+    return written_files(spark, root)
 
 
-def export_all_competitions(spark: SparkSession, tables_dir: str, floor: float = R.DEFAULT_FLOOR) -> DataFrame:
-    """Profiles and manifests of every competition, season and group in one run."""
+def export_all_competitions(spark: SparkSession, tables_dir: str, floor: float = R.DEFAULT_FLOOR, root: str | None = None) -> DataFrame:
+    """Profiles and manifests of every competition, season and group in one
+    run, under ``root`` or in a new folder tree."""
     pools = all_competition_pools(spark, tables_dir, floor)
     docs = _documents(spark, tables_dir, pools, ("position_group",), floor, run_time(spark, tables_dir))
     work = new_run_dir(spark, "export-all")
-    stored = publish(spark, docs, f"{work}/published", work)
+    stored = publish(spark, docs, root or f"{work}/published", work)
     return stored.select(*COMPETITION_KEYS, "position_group", "player_id", "path", "generated_at")
 
 

@@ -30,7 +30,7 @@ def match_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First- and second-half lengths per match from the latest Half End clocks."""
-    return PT.period_lengths(_digest(spark, tables_dir))
+    return PT.period_lengths(read_events(spark, tables_dir))
 
 
 def attach_period_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def merge_provider_stat_tables(
     first table first); each comes from the first table in ``table_order``
     that has it, as raw cell text. Cells are exploded once and pivoted back,
     which is one shuffle on the row keys instead of a chain of outer joins.
-    Names equal to a row key are left to the key.
+    Names equal to a row key are left to the key. A player with no cell of
+    their own in any column still has a row.
     """
     flat = flatten_stat_headers(headers).where("keep").select("stat_table", "col_pos", "name")
     rank = F.expr(
@@ -101,8 +102,8 @@ def merge_provider_stat_tables(
     owner = flat.withColumn("table_rank", rank).withColumn(
         "owner_rank", F.min("table_rank").over(Window.partitionBy("name"))
     ).where("table_rank = owner_rank").select("stat_table", "col_pos", "name")
-    cells = rows.select(*ROW_KEYS, "stat_table", F.posexplode("cells").alias("col_pos", "cell"))
-    owned = cells.join(F.broadcast(owner), ["stat_table", "col_pos"])
+    cells = rows.select(*ROW_KEYS, "stat_table", F.posexplode_outer("cells").alias("col_pos", "cell"))
+    owned = cells.join(owner, ["stat_table", "col_pos"], "left")
     columns = [n for n in names if n not in ROW_KEYS]
     return owned.groupBy(*ROW_KEYS).pivot("name", columns).agg(F.first("cell"))
 
