@@ -2,9 +2,8 @@
 
 The package turns provider event files into per-player season tables, ranks
 players against their positional peers and publishes one JSON profile per
-player with a searchable index. Every job is a lazy DataFrame plan; Python runs
-only for small per-player helpers (Unicode folding, document rendering,
-named-file writes).
+player with a searchable index. In these jobs Python runs only for small
+per-player helpers (Unicode folding, document rendering, named-file writes).
 """
 
 __version__ = "0.1.0"
