@@ -12,7 +12,7 @@ from touchline.operators import publish as P
 from touchline.operators import ranking as R
 from touchline.plans import ranking as RP
 from touchline.plans.common import (
-    COMPETITION_KEYS, all_competition_pools, busiest_competition, competition_pool, run_time,
+    COMPETITION_KEYS, all_competition_pools, chosen_competition, competition_pool, competitions, run_time,
 )
 from touchline.sources.documents import read_published_profiles as read_profiles
 from touchline.sources.documents import write_documents, written_files
@@ -55,34 +55,43 @@ def _chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _documents(
-    spark: SparkSession, tables_dir: str, pools: DataFrame, slug_order: Sequence[str], floor: float, when: str
+    spark: SparkSession, tables_dir: str, pools: DataFrame, slug_order: Sequence[str], floor: float,
+    when: str | None, provenance: P.Provenance,
 ) -> DataFrame:
     # The pools feed slugs, ranks, pool sizes and the documents themselves; a
     # checkpoint (player grain, small) keeps that to one pass over the events.
     shared_dir(spark)
     pools = pools.checkpoint(eager=True)
     slugged = P.slugged_pool(pools, COMPETITION_KEYS, slug_order)
-    carried = P.carry_over(slugged, read_table(spark, tables_dir, "published_profiles"), when)
+    carried = P.carry_over(slugged, read_table(spark, tables_dir, "published_profiles"), when or run_time(spark, tables_dir))
     return P.profile_documents(
         carried, _chart(spark, tables_dir), read_table(spark, tables_dir, "metric_categories"),
-        pool_keys=POOL_KEYS, floor=floor,
+        pool_keys=POOL_KEYS, floor=floor, provenance=provenance,
     )
 
 
-def generated_at_carry_over(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generated_at_carry_over(
+    spark: SparkSession, tables_dir: str, competition_id: int | None = None, season_id: int | None = None,
+    group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR, when: str | None = None,
+) -> DataFrame:
     """Earlier timestamps kept where the published file holds the same name."""
-    competition_id, season_id = busiest_competition(spark, tables_dir)
-    pool = competition_pool(spark, tables_dir, competition_id, season_id)
+    competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
+    pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
     slugged = P.slugged_pool(pool, COMPETITION_KEYS)
-    carried = P.carry_over(slugged, read_table(spark, tables_dir, "published_profiles"), run_time(spark, tables_dir))
+    carried = P.carry_over(slugged, read_table(spark, tables_dir, "published_profiles"), when or run_time(spark, tables_dir))
     return carried.select("player_id", "slug", "generated_at", "carried")
 
 
-def profile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Version-3 profile documents of the busiest competition's Forward pool."""
-    competition_id, season_id = busiest_competition(spark, tables_dir)
-    pool = competition_pool(spark, tables_dir, competition_id, season_id)
-    docs = _documents(spark, tables_dir, pool, (), R.DEFAULT_FLOOR, run_time(spark, tables_dir))
+def profile_documents(
+    spark: SparkSession, tables_dir: str, competition_id: int | None = None, season_id: int | None = None,
+    group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR,
+    when: str | None = None, provenance: P.Provenance = P.Provenance(),
+) -> DataFrame:
+    """Version-3 profile documents of one pool, by default the Forwards of the
+    busiest competition. ``when`` is the run time they carry."""
+    competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
+    pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
+    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
     return docs.select("player_id", "body")
 
 
@@ -109,8 +118,6 @@ def publish(
 def _competition_manifest_stub(spark: SparkSession, tables_dir: str, competition_id: int, season_id: int) -> DataFrame:
     """(path, body) of an empty manifest for one competition, written when
     its pool is empty so the folder always has an index."""
-    from touchline.plans.common import competitions
-
     names = competitions(read_table(spark, tables_dir, "fixtures")).where(
         (F.col("competition_id") == competition_id) & (F.col("season_id") == season_id)
     ).first()
@@ -124,25 +131,30 @@ def _competition_manifest_stub(spark: SparkSession, tables_dir: str, competition
 def export_peer_profiles(
     spark: SparkSession, tables_dir: str, competition_id: int | None = None, season_id: int | None = None,
     group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR, root: str | None = None,
+    when: str | None = None, provenance: P.Provenance = P.Provenance(),
 ) -> DataFrame:
     """Publish one pool's profiles and manifest under ``root``, replacing files
     of the same name only; without a root, into a new folder tree."""
     if competition_id is None or season_id is None:
-        competition_id, season_id = busiest_competition(spark, tables_dir)
+        competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
-    docs = _documents(spark, tables_dir, pool, (), floor, run_time(spark, tables_dir))
+    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
     work = new_run_dir(spark, "export")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, root or f"{work}/published", work, empty_manifests=stub)
     return stored.select("player_id", "slug", "path", "generated_at", "body")
 
 
-def write_profile_documents(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def write_profile_documents(
+    spark: SparkSession, tables_dir: str, competition_id: int | None = None, season_id: int | None = None,
+    group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR, root: str | None = None,
+    when: str | None = None, provenance: P.Provenance = P.Provenance(),
+) -> DataFrame:
     """Profiles and manifest written under exact names; (path, bytes) of every
     file under ``root``, or in a new folder tree without one."""
-    competition_id, season_id = busiest_competition(spark, tables_dir)
-    pool = competition_pool(spark, tables_dir, competition_id, season_id)
-    docs = _documents(spark, tables_dir, pool, (), R.DEFAULT_FLOOR, run_time(spark, tables_dir))
+    competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
+    pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
+    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
     work = new_run_dir(spark, "write")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     root = root or f"{work}/published"
@@ -150,11 +162,14 @@ def write_profile_documents(spark: SparkSession, tables_dir: str, root: str | No
     return written_files(spark, root)
 
 
-def export_all_competitions(spark: SparkSession, tables_dir: str, floor: float = R.DEFAULT_FLOOR, root: str | None = None) -> DataFrame:
+def export_all_competitions(
+    spark: SparkSession, tables_dir: str, floor: float = R.DEFAULT_FLOOR, root: str | None = None,
+    when: str | None = None, provenance: P.Provenance = P.Provenance(),
+) -> DataFrame:
     """Profiles and manifests of every competition, season and group in one
     run, under ``root`` or in a new folder tree."""
     pools = all_competition_pools(spark, tables_dir, floor)
-    docs = _documents(spark, tables_dir, pools, ("position_group",), floor, run_time(spark, tables_dir))
+    docs = _documents(spark, tables_dir, pools, ("position_group",), floor, when, provenance)
     work = new_run_dir(spark, "export-all")
     stored = publish(spark, docs, root or f"{work}/published", work)
     return stored.select(*COMPETITION_KEYS, "position_group", "player_id", "path", "generated_at")
@@ -175,27 +190,32 @@ def read_published_profiles(spark: SparkSession, tables_dir: str, slug: str | No
 def refresh_season(
     spark: SparkSession, tables_dir: str, competition_id: int | None = None, season_id: int | None = None,
     group: str = R.DEFAULT_GROUP, floor: float = R.DEFAULT_FLOOR,
+    store_dir: str | None = None, root: str | None = None,
+    when: str | None = None, provenance: P.Provenance = P.Provenance(),
 ) -> DataFrame:
     """Season refresh end to end: events (committed table or ingest), the
     player-season table, the pool and its published profiles and manifest.
-    Returns n_players, n_files and the manifest path."""
+    Returns n_players, n_files and the manifest path.
+
+    Loaded events and the player-season table go to ``store_dir`` and published
+    files under ``root``; later calls with the same folders build on them.
+    Without them each call writes into a new folder.
+    """
     from touchline.operators import metrics as M
     from touchline.operators.digest import event_digest
     from touchline.operators.ingest import ensure_events
-    from touchline.plans.common import competitions
     from touchline.sources.event_store import EventStore
     from touchline.sources.events import EVENTS_TABLE
     from touchline.storage import table_path
 
-    if competition_id is None or season_id is None:
-        competition_id, season_id = busiest_competition(spark, tables_dir)
+    competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
     work = new_run_dir(spark, "refresh")
     fixtures = read_table(spark, tables_dir, "fixtures")
-    store = EventStore(committed=table_path(tables_dir, EVENTS_TABLE), increments=f"{work}/increments")
+    store = EventStore(committed=table_path(tables_dir, EVENTS_TABLE), increments=f"{store_dir or work}/increments")
     events = ensure_events(spark, store, fixtures, read_table(spark, tables_dir, "raw_event_files"), competition_id, season_id)
     scope = fixtures.where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id)).select("match_id").distinct()
     season_events = events.join(scope, "match_id", "left_semi")
-    table_path_out = f"{work}/player_season"
+    table_path_out = f"{store_dir or work}/player_season"
     M.player_season_from_digest(event_digest(season_events)).write.mode("overwrite").parquet(table_path_out)
     names = competitions(fixtures).where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id))
     pool = (
@@ -204,9 +224,9 @@ def refresh_season(
         .withColumn("season_id", F.lit(season_id).cast("bigint"))
         .join(F.broadcast(names), COMPETITION_KEYS)
     )
-    docs = _documents(spark, tables_dir, pool, (), floor, run_time(spark, tables_dir))
+    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
     manifest = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
-    stored = publish(spark, docs, f"{work}/published", work, empty_manifests=manifest)
+    stored = publish(spark, docs, root or f"{work}/published", work, empty_manifests=manifest)
     n_players = stored.count()
     manifest_path = manifest.first()["path"]
     return spark.createDataFrame([(n_players, n_players + 1, manifest_path)], "n_players bigint, n_files bigint, manifest string")
