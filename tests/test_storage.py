@@ -14,3 +14,10 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_folder(spark):
 def test_paths():
     assert table_path("/data/", "fixtures") == "/data/fixtures.parquet"
     assert local_path("file:///tmp/x") == "/tmp/x" and local_path("file:/tmp/x") == "/tmp/x" and local_path("/tmp/x") == "/tmp/x"
+
+
+def test_an_empty_version_keeps_the_one_before(spark, tmp_path):
+    path = str(tmp_path / "names")
+    for names in (["a", "b"], ["c"], []):
+        storage.write_version(spark.createDataFrame([(n,) for n in names], "name string"), path)
+    assert [r["name"] for r in storage.read_latest(spark, path).collect()] == ["c"]

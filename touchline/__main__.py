@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import loading, profiles, provider_tables, publishing, ranking, season
+from touchline.plans import loading, profiles, provider_tables, publishing, ranking, season, teams
 
-JOB_MODULES = (season, loading, ranking, publishing, profiles, provider_tables)
+JOB_MODULES = (season, teams, loading, ranking, publishing, profiles, provider_tables)
 
 
 def _is_job(value) -> bool:
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"touchline-{args.job}").getOrCreate()
     result = available[args.job](spark, args.tables_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

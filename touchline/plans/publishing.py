@@ -197,8 +197,7 @@ def refresh_season(
     player-season table, the pool and its published profiles and manifest.
     Returns n_players, n_files and the manifest path.
 
-    Loaded events and the player-season table go to ``store_dir`` and published
-    files under ``root``; later calls with the same folders build on them.
+    Loaded events go to ``store_dir`` and published files under ``root``; later calls with the same folders build on them.
     Without them each call writes into a new folder.
     """
     from touchline.operators import metrics as M
@@ -215,8 +214,8 @@ def refresh_season(
     events = ensure_events(spark, store, fixtures, read_table(spark, tables_dir, "raw_event_files"), competition_id, season_id)
     scope = fixtures.where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id)).select("match_id").distinct()
     season_events = events.join(scope, "match_id", "left_semi")
-    table_path_out = f"{store_dir or work}/player_season"
-    M.player_season_from_digest(event_digest(season_events)).write.mode("overwrite").parquet(table_path_out)
+    table_path_out = f"{work}/player_season"
+    M.player_season_from_digest(event_digest(season_events)).write.parquet(table_path_out)
     names = competitions(fixtures).where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id))
     pool = (
         R.peer_pool(spark.read.parquet(table_path_out), group, floor)

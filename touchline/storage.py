@@ -8,9 +8,11 @@ laptop) gets a fresh temporary folder, registered as its checkpoint folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_SUFFIX = ".parquet"
 
@@ -44,6 +46,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_version(table: DataFrame, path: str) -> None:
+    """Write a table as its newest version beneath ``path``; older ones stay."""
+    table.write.parquet(f"{path.rstrip('/')}/version={time.time_ns()}")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version with rows of a table written by ``write_version``."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs accept a Spark path."""
     if path.startswith("file://"):
