@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from touchline.storage import local_path, new_run_dir, shared_dir, table_path
+from touchline.storage import local_path, new_run_dir, read_latest, shared_dir, table_path, write_version
 
 
 def test_run_folders_are_fresh_and_under_the_checkpoint_folder(spark):
@@ -19,5 +19,5 @@ def test_paths():
 def test_an_empty_version_keeps_the_one_before(spark, tmp_path):
     path = str(tmp_path / "names")
     for names in (["a", "b"], ["c"], []):
-        storage.write_version(spark.createDataFrame([(n,) for n in names], "name string"), path)
-    assert [r["name"] for r in storage.read_latest(spark, path).collect()] == ["c"]
+        write_version(spark.createDataFrame([(n,) for n in names], "name string"), path)
+    assert [r["name"] for r in read_latest(spark, path).collect()] == ["c"]
