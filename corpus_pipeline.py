@@ -8,7 +8,7 @@ one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import benchmark_leaks, languages, packing, repeated_passages, simhash
@@ -19,6 +19,12 @@ from touchline.storage import new_run_dir, read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def row_key() -> Column:
+    """A number for each document that is never null; only copies with the same
+    doc_id and text share it, also where doc_id is null or given twice."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, which are those without
     a letter or text. Documents without lang get the predicted one."""
@@ -27,16 +33,19 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(COLUMNS).join(first, "doc_id").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """Keep one document of each group of near duplicates, the one with the
+    smallest doc_id. Documents without doc_id come last. Different texts with
+    the same doc_id are different documents."""
+    keyed = docs.select(*COLUMNS, row_key())
+    return keyed.join(simhash.first_of_groups(keyed), "row_key").dropDuplicates(["row_key"]).select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is
-    left go."""
-    cut = repeated_passages.cut_repeated_passages(docs, keep=COLUMNS)
+    left go. Documents without doc_id come last, in an order by their text."""
+    last = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    ordered = docs.select(*COLUMNS, F.col("doc_id").alias("given_id")).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), last))
+    cut = repeated_passages.cut_repeated_passages(ordered, keep=["given_id", *COLUMNS[1:]]).withColumnRenamed("given_id", "doc_id")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     kept = cut.where("n_removed < n_words OR n_removed = 0").withColumn("text", text)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
@@ -44,8 +53,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.select(COLUMNS).join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    keyed = docs.select(*COLUMNS, row_key())
+    leaks = benchmark_leaks.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

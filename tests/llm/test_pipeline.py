@@ -25,11 +25,23 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tables):
         docs = spark.createDataFrame(stage(spark, docs, tables).collect(), docs.select(pipeline.COLUMNS).schema)
         kept.append(sorted(r["doc_id"] or 0 for r in docs.collect()))
     assert set(kept[0]) == {0, 5, 6, 7, 8, 9, 10, 11, 20, 21}
-    assert {5, 7, 8, 10, 20, 21} <= set(kept[1]) and 6 not in kept[1] and len(set(kept[1])) == len(kept[1])
+    # Two different texts have the id 9.
+    assert kept[1] == [5, 7, 8, 9, 9, 10, 11, 20, 21]
     assert {5, 7, 8, 10, 20, 21} <= set(kept[2])
     assert 20 not in kept[3] and {5, 7, 8, 10, 21} <= set(kept[3])
 
 
+def test_documents_without_an_id_are_treated_like_others(spark, tables):
+    leak = spark.read.parquet(f"{tables}/benchmark.parquet").where("item_id = 1").first()["text"]
+    passage, alone = prose(30, 40), prose(31, 80)
+    leaking, repeating = f"{prose(32, 90)} {leak}", f"{prose(33, 90)} {passage}"
+    docs = table(spark, [(None, alone, "en"), (None, alone, "en"), (None, leaking, "en"), (None, repeating, "en"), (1, f"{passage} {prose(34, 90)}", "en"), (1, prose(35, 50), "en")])
+    for stage in (pipeline.drop_near_duplicates, pipeline.cut_repeated_passages, pipeline.drop_benchmark_leaks):
+        docs = spark.createDataFrame(stage(spark, docs, tables).collect(), docs.select(pipeline.COLUMNS).schema)
+    want = [(None, alone), (None, prose(33, 90)), (1, f"{passage} {prose(34, 90)}"), (1, prose(35, 50))]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == sorted((i or 0, t) for i, t in want)
+
+
 def test_stages_take_an_empty_table(spark, tables):
     empty = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in pipeline.STAGES:

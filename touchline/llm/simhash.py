@@ -11,7 +11,7 @@ fingerprint count once from the start.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -55,15 +55,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (long) of every document."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, fingerprint (long) and the long columns ``keep`` of every document."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()), *map(batch.column, keep)], ["doc_id", "fingerprint", *keep])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    columns = ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *keep))
+    return documents.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(hashed, columns)
 
 
 def block_masks(max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> list[int]:
@@ -181,3 +182,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     grouped = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     joined = hashed.join(grouped, "fingerprint")
     return joined.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """row_key of one document for each group of near duplicates.
+
+    Groups are told apart by their fingerprints, so every document is in one,
+    whatever its doc_id. The smallest doc_id is chosen, a null one only if the
+    group has no other, and then the smallest row_key. Needs doc_id, text and
+    row_key, a long that tells documents apart.
+    """
+    shared_dir(documents.sparkSession)
+    hashed = fingerprints(documents, shingle_words, ["row_key"])
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+    nodes = hashed.groupBy(F.col("fingerprint").alias("node")).agg(F.min(order).alias("first")).checkpoint()
+    found = components(links(nodes.select("node", F.col("node").alias("fingerprint")), max_bits))
+    grouped = nodes.join(found, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    return grouped.select("first.row_key")
