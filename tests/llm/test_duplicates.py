@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from texts import odd_rows, prose, table
 
@@ -33,6 +34,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"], r["kept_text"]) for r in found) == cut_by_hand(rows)
 
 
+def test_slices_of_short_texts_only_have_no_minimisers(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SLICE_WORDS", 10)
+    texts = [prose(i, 6) for i in range(5)] + [prose(9, 20)] + [prose(i, 6) for i in range(5)]
+    batch = pa.RecordBatch.from_pydict({"own_id": list(range(len(texts))), "text": texts})
+    found = list(repeated_passages.list_minimisers([batch], 4))
+    assert sum(sum(b.column("n").to_pylist()) for b in found) == len({m for m, _, _ in repeated_passages.super_windows(texts[5].encode().split())})
+
+
 def test_fingerprints_follow_the_built_in_hash(spark):
     text = "The THE of\tTHE of the\x0bof É"
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))

@@ -99,7 +99,8 @@ def list_minimisers(batches: Iterable[pa.RecordBatch], parts: int, window: int =
             found.extend((minimiser, own_id) for minimiser, _, _ in super_windows(text_words, window))
             size += len(text_words)
             if size >= SLICE_WORDS:
-                yield columns()
+                if found:  # texts shorter than a window have no minimiser
+                    yield columns()
                 found, size = [], 0
     if found:
         yield columns()
