@@ -26,10 +26,12 @@ def row_key() -> Column:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, which are those without
-    a letter or text. Documents without lang get the predicted one."""
+    """Drop documents without a letter or text. Documents without lang get the
+    predicted one; it stays null if no document has a lang to learn from."""
     found = languages.identify_languages(docs, languages.fit(docs), keep=COLUMNS)
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    # Every score is zero if no language was learned.
+    lettered = found.where(r"score > 0 OR text RLIKE r'\p{L}'")
+    return lettered.withColumn("lang", F.coalesce("lang", F.when(F.col("score") > 0, F.col("lang_pred")))).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

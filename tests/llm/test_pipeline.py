@@ -42,6 +42,13 @@ def test_documents_without_an_id_are_treated_like_others(spark, tables):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()) == sorted((i or 0, t) for i, t in want)
 
 
+def test_unlabelled_documents_are_kept_without_a_language(spark, tables):
+    docs = table(spark, [(i, t, None) for i, t, _ in odd_rows()])
+    kept = pipeline.identify_languages(spark, docs, tables).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 5, 6, 6, 7, 8, 9, 9, 10, 11]
+    assert {r["lang"] for r in kept} == {None}
+
+
 def test_stages_take_an_empty_table(spark, tables):
     empty = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in pipeline.STAGES:
