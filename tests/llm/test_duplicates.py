@@ -96,3 +96,11 @@ def test_leaks_equal_brute_force(spark):
     found = benchmark_leaks.find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert len(found) == len(want) and {(r["doc_id"], r["item_id"]) for r in found} == want
     assert {(200 + i, i) for i in range(12)} | {(301, 50)} <= want
+
+
+def test_short_items_are_found_inside_documents_if_telling(spark):
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "tiny item"), (3, "中国的首都是哪里?"), (4, None), (5, "is it so")], "item_id long, text string")
+    rows = [(1, "So, what is 2 + 2 then, my friend?", "en"), (2, "here a tiny item is it so not", "en"), (3, "请问中国的首都是哪里呢", "zh"), (4, "What is 2 2", "en"), (5, "what is 2 and 2", "en")]
+    found = benchmark_leaks.find_leaks(table(spark, rows), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found) == [(1, 1, 1.0), (3, 3, 1.0), (4, 1, 1.0)]
+    assert sorted(r["item_id"] for r in benchmark_leaks.not_searched(items).collect()) == [2, 4, 5]
