@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import benchmark_leaks, languages, packing, quality, repeated_passages, simhash, token_counts, toxicity, warc
+from touchline.llm import benchmark_leaks, collocations, languages, packing, quality, repeated_passages, simhash, token_counts, toxicity, url_filters, warc
 from touchline.llm.bpe import tokenizer_file
 from touchline.storage import new_run_dir, read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 HELD_OUT_PART = 5
 TOKEN_LIMIT = 512
+#: Where page addresses are decided without a look at their words.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def language_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +83,13 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain = toxicity.fit(documents, read_table(spark, tables_dir, "labels"), ["quality", "toxic"])
     scored = toxicity.score_toxicity(documents, chain)
     return scored.select("doc_id", (F.col("toxic_score") >= toxicity.TOXIC_FROM).alias("toxic"), "toxic_score", "quality_score")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its words."""
+    return url_filters.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases of up to five words that belong together most."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
