@@ -39,41 +39,48 @@ class SortedLists:
     the order in which equal scores are wanted."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(vectors, self.order, axis=0)
+        # Doubles multiply faster and are exact while no sum can pass 2**53.
+        peak = max(1, int(np.abs(vectors).max(initial=0)))
+        self.exact = np.float64 if vectors.shape[1] * peak < 2**53 // LARGEST else np.int64
+        self.vectors = vectors.astype(self.exact)
+        self.order = np.argsort(vectors.T, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(vectors.T, self.order, axis=1)
 
     def best(self, anchor: np.ndarray, eligible: np.ndarray, windows: Sequence[tuple[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each (lowest, highest) window of scores, the first ``k`` eligible
         rows in it by descending score, and their scores."""
         n = len(self.vectors)
         scores = np.full(n, UNSEEN)
+        unseen = np.ones(n, bool)
         rising, falling = np.flatnonzero(anchor < 0), np.flatnonzero(anchor > 0)
-        depth, threshold, until = 0, None, FIRST_DEPTH
-        open_windows = set(range(len(windows)))
-        while open_windows and depth < n:
+        depth, until, weights = 0, FIRST_DEPTH, anchor.astype(self.exact)
+        open_windows = list(windows)
+        while open_windows and unseen.any():
             until = min(n, until)
-            met = np.zeros(n, bool)
-            met[self.order[depth:until, rising]] = True
-            met[self.order[n - until:n - depth, falling]] = True
+            left = unseen.copy()
+            left[self.order[rising, depth:until]] = False
+            left[self.order[falling, n - until:n - depth]] = False
             if until == n:
-                met[:] = True
-            met &= scores == UNSEEN
-            scores[met] = self.vectors[met] @ anchor
-            threshold = int(self.sorted[until - 1, rising] @ anchor[rising] + self.sorted[n - until, falling] @ anchor[falling])
-            depth, until = until, 2 * until
-            for w in list(open_windows):
-                low, high = windows[w]
-                within = scores[eligible & (scores >= low) & (scores <= high)]
-                if threshold < low or (len(within) >= k and threshold < np.partition(within, -k)[-k]):
-                    open_windows.remove(w)
+                left[:] = False
+            met = np.flatnonzero(unseen & ~left)
+            scores[met] = self.vectors[met] @ weights
+            threshold = int(self.sorted[rising, until - 1] @ anchor[rising] + self.sorted[falling, n - until] @ anchor[falling])
+            unseen, depth, until = left, until, 2 * until
+            # Only these can end a search: scores that nothing unread can reach.
+            above = scores[eligible & (scores > threshold)]
+            while open_windows and (threshold < open_windows[-1][0] or self.fits(above, open_windows[-1]).sum() >= k):
+                open_windows.pop()
         found = []
-        for low, high in windows:
-            rows = np.flatnonzero(eligible & (scores != UNSEEN) & (scores >= low) & (scores <= high))
+        for window in windows:
+            rows = np.flatnonzero(eligible & ~unseen & self.fits(scores, window))
             rows = rows[np.argsort(-scores[rows], kind="stable")[:k]]
             found.append((rows, scores[rows]))
         return found
 
+    @staticmethod
+    def fits(scores: np.ndarray, window: tuple[int, int]) -> np.ndarray:
+        return (scores >= window[0]) & (scores <= window[1])
+
 
 def usable_rows(embeddings: DataFrame) -> DataFrame:
     """vec_id, label and scaled integer vector of the rows that take part: those
