@@ -25,11 +25,11 @@ def landings(spark, bodies):
 
 def test_only_whole_arrays_of_objects_are_read(spark):
     good = '[{"id":"a","type":{"id":30,"name":"Pass"}}]'
-    bodies = [good, f"{good} <html>error</html>", '["{x"]', "404 Not Found", good[:-1], '{"a":1}', "", '["{\\"a\\":1}"]', "[]"]
+    bodies = [good, f"{good} <html>error</html>", '["{x"]', "404 Not Found", good[:-1], '{"a":1}', "", '["{\\"a\\":1}"]', "[]", f"{good}] <html>error</html>", "1], [2"]
     table = landings(spark, bodies)
     assert [r["match_id"] for r in raw_files.flatten_event_files(table).collect()] == [0]
     reasons = {r["match_id"]: r["reason"] for r in raw_files.quarantine(table).collect()}
-    assert reasons == {1: "unparseable", 2: "not_event_array", 3: "unparseable", 4: "unparseable", 5: "not_event_array", 6: "unparseable", 7: "not_event_array"}
+    assert reasons == {1: "unparseable", 2: "not_event_array", 3: "unparseable", 4: "unparseable", 5: "not_event_array", 6: "unparseable", 7: "not_event_array", 9: "unparseable", 10: "unparseable"}
 
 
 def test_own_blocks_are_not_audited_as_dropped(spark):

@@ -46,9 +46,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_version(table: DataFrame, path: str) -> None:
+def write_version(table: DataFrame, path: str) -> int:
     """Write a table as its newest version beneath ``path``; older ones stay."""
-    table.write.parquet(f"{path.rstrip('/')}/version={time.time_ns()}")
+    version = time.time_ns()
+    table.write.parquet(f"{path.rstrip('/')}/version={version}")
+    return version
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -58,6 +60,13 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return versions.where(F.col("version") == F.lit(newest)).drop("version")
 
 
+def replace_table(table: DataFrame, path: str) -> DataFrame:
+    """Write a table as the newest version beneath ``path`` and read that one
+    back. Readers of ``read_latest`` see the old table or the new one, whole."""
+    version = write_version(table, path)
+    return table.sparkSession.read.parquet(f"{path.rstrip('/')}/version={version}")
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs accept a Spark path."""
     if path.startswith("file://"):
