@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators import identity
 from touchline.sources import provider as PV
+from touchline.sources.events import read_events
 from touchline.storage import read_table
 
 
@@ -47,3 +49,10 @@ def multi_field_player_lookup(
         )
         player, team, league = (first["query"].strip(), first["team"], first["league"]) if first else ("", "", "")
     return PV.multi_field_player_lookup(merge_provider_stat_tables(spark, tables_dir), player, team or "", league or "")
+
+
+def link_provider_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player of the provider's tables with the player id of the match events."""
+    return identity.link_provider_players(
+        read_table(spark, tables_dir, "provider_rows"), read_events(spark, tables_dir), read_table(spark, tables_dir, "fixtures")
+    )

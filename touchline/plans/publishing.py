@@ -15,8 +15,9 @@ from touchline.plans.common import (
     COMPETITION_KEYS, all_competition_pools, chosen_competition, competition_pool, competitions, run_time,
 )
 from touchline.sources.documents import read_published_profiles as read_profiles
-from touchline.sources.documents import write_documents, written_files
-from touchline.storage import new_run_dir, read_table, shared_dir
+from touchline.sources.documents import read_document_files, write_documents
+from touchline.sources.event_store import path_exists
+from touchline.storage import new_run_dir, read_table, replace_table, shared_dir
 
 FOLDER_SCOPE = [*COMPETITION_KEYS, "folder", "league", "season"]
 POOL_KEYS = [*COMPETITION_KEYS, "position_group"]
@@ -54,16 +55,27 @@ def _chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.category_enrichment(read_table(spark, tables_dir, "chart_metrics"), read_table(spark, tables_dir, "metric_categories"))
 
 
+def earlier_documents(spark: SparkSession, tables_dir: str, root: str | None) -> DataFrame:
+    """(path, body) of the documents that a run may replace: the files under
+    ``root`` and, for paths without a file there, the published table."""
+    published = read_table(spark, tables_dir, "published_profiles").select("path", "body")
+    if root is None or not path_exists(spark, root):
+        return published
+    files = read_document_files(spark, root)
+    return files.unionByName(published.join(files.select("path"), "path", "left_anti"))
+
+
 def _documents(
     spark: SparkSession, tables_dir: str, pools: DataFrame, slug_order: Sequence[str], floor: float,
-    when: str | None, provenance: P.Provenance,
+    when: str | None, provenance: P.Provenance, root: str | None = None,
 ) -> DataFrame:
     # The pools feed slugs, ranks, pool sizes and the documents themselves; a
     # checkpoint (player grain, small) keeps that to one pass over the events.
     shared_dir(spark)
     pools = pools.checkpoint(eager=True)
     slugged = P.slugged_pool(pools, COMPETITION_KEYS, slug_order)
-    carried = P.carry_over(slugged, read_table(spark, tables_dir, "published_profiles"), when or run_time(spark, tables_dir))
+    earlier = earlier_documents(spark, tables_dir, root)
+    carried = P.carry_over(slugged, earlier, when or run_time(spark, tables_dir))
     return P.profile_documents(
         carried, _chart(spark, tables_dir), read_table(spark, tables_dir, "metric_categories"),
         pool_keys=POOL_KEYS, floor=floor, provenance=provenance,
@@ -138,7 +150,7 @@ def export_peer_profiles(
     if competition_id is None or season_id is None:
         competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
-    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
+    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance, root)
     work = new_run_dir(spark, "export")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, root or f"{work}/published", work, empty_manifests=stub)
@@ -151,15 +163,14 @@ def write_profile_documents(
     when: str | None = None, provenance: P.Provenance = P.Provenance(),
 ) -> DataFrame:
     """Profiles and manifest written under exact names; (path, bytes) of every
-    file under ``root``, or in a new folder tree without one."""
+    file written, under ``root`` or in a new folder tree without one."""
     competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
-    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
+    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance, root)
     work = new_run_dir(spark, "write")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
-    root = root or f"{work}/published"
-    publish(spark, docs, root, work, empty_manifests=stub)
-    return written_files(spark, root)
+    publish(spark, docs, root or f"{work}/published", work, empty_manifests=stub)
+    return spark.read.parquet(f"{work}/written")
 
 
 def export_all_competitions(
@@ -169,7 +180,7 @@ def export_all_competitions(
     """Profiles and manifests of every competition, season and group in one
     run, under ``root`` or in a new folder tree."""
     pools = all_competition_pools(spark, tables_dir, floor)
-    docs = _documents(spark, tables_dir, pools, ("position_group",), floor, when, provenance)
+    docs = _documents(spark, tables_dir, pools, ("position_group",), floor, when, provenance, root)
     work = new_run_dir(spark, "export-all")
     stored = publish(spark, docs, root or f"{work}/published", work)
     return stored.select(*COMPETITION_KEYS, "position_group", "player_id", "path", "generated_at")
@@ -197,8 +208,9 @@ def refresh_season(
     player-season table, the pool and its published profiles and manifest.
     Returns n_players, n_files and the manifest path.
 
-    Loaded events go to ``store_dir`` and published files under ``root``; later calls with the same folders build on them.
-    Without them each call writes into a new folder.
+    Loaded events and the player-season table go to ``store_dir`` and published
+    files under ``root``; later calls with the same folders build on them. Without
+    them each call writes into a new folder.
     """
     from touchline.operators import metrics as M
     from touchline.operators.digest import event_digest
@@ -214,16 +226,15 @@ def refresh_season(
     events = ensure_events(spark, store, fixtures, read_table(spark, tables_dir, "raw_event_files"), competition_id, season_id)
     scope = fixtures.where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id)).select("match_id").distinct()
     season_events = events.join(scope, "match_id", "left_semi")
-    table_path_out = f"{work}/player_season"
-    M.player_season_from_digest(event_digest(season_events)).write.parquet(table_path_out)
+    player_season = replace_table(M.player_season_from_digest(event_digest(season_events)), f"{store_dir or work}/player_season")
     names = competitions(fixtures).where((F.col("competition_id") == competition_id) & (F.col("season_id") == season_id))
     pool = (
-        R.peer_pool(spark.read.parquet(table_path_out), group, floor)
+        R.peer_pool(player_season, group, floor)
         .withColumn("competition_id", F.lit(competition_id).cast("bigint"))
         .withColumn("season_id", F.lit(season_id).cast("bigint"))
         .join(F.broadcast(names), COMPETITION_KEYS)
     )
-    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
+    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance, root)
     manifest = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, root or f"{work}/published", work, empty_manifests=manifest)
     n_players = stored.count()

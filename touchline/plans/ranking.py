@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import ranking as R
+from touchline.operators import similarity
 from touchline.plans import season
 from touchline.storage import read_table
 
@@ -86,3 +87,8 @@ def per90_leaderboard(
 ) -> DataFrame:
     """Top players above the minutes floor by one per-90 rate."""
     return R.per90_leaderboard(season.player_season(spark, tables_dir), metric, floor, k)
+
+
+def similar_players(spark: SparkSession, tables_dir: str, k: int = similarity.NEIGHBOURS, floor: float = R.DEFAULT_FLOOR) -> DataFrame:
+    """The players most alike to each pool member in its competition, season and group."""
+    return similarity.similar_players(all_group_percentiles(spark, tables_dir, floor), k)

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators import on_pitch, passing, possessions, teams, threat
 from touchline.operators import playing_time as PT
-from touchline.operators import teams, threat
 from touchline.operators.digest import event_digest
 from touchline.sources.events import read_events
 from touchline.storage import new_run_dir, read_table, shared_dir
@@ -37,3 +37,25 @@ def player_threat_added(spark: SparkSession, tables_dir: str, output: str | None
     threat.zone_values(actions).write.parquet(f"{folder}/zone_values")
     minutes = PT.season_minutes(PT.match_players(event_digest(events)))
     return threat.player_threat_added(actions, spark.read.parquet(f"{folder}/zone_values"), minutes)
+
+
+def possession_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match cut into possession chains, with how each began and ended."""
+    return possessions.possession_chains(read_events(spark, tables_dir))
+
+
+def player_xg_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected goals of the possessions that each player takes part in."""
+    return possessions.player_xg_chain(read_events(spark, tables_dir), read_table(spark, tables_dir, "fixtures"))
+
+
+def team_passing_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The players through whom each team's passing runs."""
+    return passing.team_passing_hubs(read_events(spark, tables_dir), read_table(spark, tables_dir, "fixtures"))
+
+
+def on_pitch_xg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each team makes and concedes while each player is on the pitch."""
+    events = read_events(spark, tables_dir)
+    appearances = PT.appearances(PT.match_players(event_digest(events)))
+    return on_pitch.on_pitch_xg(events, appearances, read_table(spark, tables_dir, "fixtures"))
