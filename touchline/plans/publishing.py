@@ -65,10 +65,12 @@ def earlier_documents(spark: SparkSession, tables_dir: str, root: str | None) ->
     return files.unionByName(published.join(files.select("path"), "path", "left_anti"))
 
 
-def _documents(
+def pool_documents(
     spark: SparkSession, tables_dir: str, pools: DataFrame, slug_order: Sequence[str], floor: float,
     when: str | None, provenance: P.Provenance, root: str | None = None,
 ) -> DataFrame:
+    """Profile documents of the pools' members. Timestamps are carried over from
+    the files under ``root`` and the published table."""
     # The pools feed slugs, ranks, pool sizes and the documents themselves; a
     # checkpoint (player grain, small) keeps that to one pass over the events.
     shared_dir(spark)
@@ -103,7 +105,7 @@ def profile_documents(
     busiest competition. ``when`` is the run time they carry."""
     competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
-    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance)
+    docs = pool_documents(spark, tables_dir, pool, (), floor, when, provenance)
     return docs.select("player_id", "body")
 
 
@@ -130,14 +132,8 @@ def publish(
 def _competition_manifest_stub(spark: SparkSession, tables_dir: str, competition_id: int, season_id: int) -> DataFrame:
     """(path, body) of an empty manifest for one competition, written when
     its pool is empty so the folder always has an index."""
-    names = competitions(read_table(spark, tables_dir, "fixtures")).where(
-        (F.col("competition_id") == competition_id) & (F.col("season_id") == season_id)
-    ).first()
-    league, season_name = (names["league"], names["season"]) if names else ("", "")
-    return spark.createDataFrame([(league, season_name)], "league string, season string").select(
-        F.concat(P.folder_path(F.col("league"), F.col("season")), F.lit("/" + P.MANIFEST_FILE)).alias("path"),
-        F.lit(P.empty_manifest_body(league, season_name)).alias("body"),
-    )
+    chosen = (F.col("competition_id") == competition_id) & (F.col("season_id") == season_id)
+    return P.empty_manifests(competitions(read_table(spark, tables_dir, "fixtures")).where(chosen))
 
 
 def export_peer_profiles(
@@ -150,7 +146,7 @@ def export_peer_profiles(
     if competition_id is None or season_id is None:
         competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
-    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance, root)
+    docs = pool_documents(spark, tables_dir, pool, (), floor, when, provenance, root)
     work = new_run_dir(spark, "export")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, root or f"{work}/published", work, empty_manifests=stub)
@@ -166,7 +162,7 @@ def write_profile_documents(
     file written, under ``root`` or in a new folder tree without one."""
     competition_id, season_id = chosen_competition(spark, tables_dir, competition_id, season_id)
     pool = competition_pool(spark, tables_dir, competition_id, season_id, group, floor)
-    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance, root)
+    docs = pool_documents(spark, tables_dir, pool, (), floor, when, provenance, root)
     work = new_run_dir(spark, "write")
     stub = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     publish(spark, docs, root or f"{work}/published", work, empty_manifests=stub)
@@ -180,7 +176,7 @@ def export_all_competitions(
     """Profiles and manifests of every competition, season and group in one
     run, under ``root`` or in a new folder tree."""
     pools = all_competition_pools(spark, tables_dir, floor)
-    docs = _documents(spark, tables_dir, pools, ("position_group",), floor, when, provenance, root)
+    docs = pool_documents(spark, tables_dir, pools, ("position_group",), floor, when, provenance, root)
     work = new_run_dir(spark, "export-all")
     stored = publish(spark, docs, root or f"{work}/published", work)
     return stored.select(*COMPETITION_KEYS, "position_group", "player_id", "path", "generated_at")
@@ -234,7 +230,7 @@ def refresh_season(
         .withColumn("season_id", F.lit(season_id).cast("bigint"))
         .join(F.broadcast(names), COMPETITION_KEYS)
     )
-    docs = _documents(spark, tables_dir, pool, (), floor, when, provenance, root)
+    docs = pool_documents(spark, tables_dir, pool, (), floor, when, provenance, root)
     manifest = _competition_manifest_stub(spark, tables_dir, competition_id, season_id)
     stored = publish(spark, docs, root or f"{work}/published", work, empty_manifests=manifest)
     n_players = stored.count()
