@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from touchline.llm.batches import slices
 
 SPLIT_BYTES = 32 << 20
+MOST_TASKS = 100_000
 BLOCK_BYTES = 1 << 20
 MAGIC = b"\x1f\x8b\x08"
 SUFFIX = ".warc.gz"
@@ -237,7 +238,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
 
     starts = archives.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
     ranges = starts.select("path", "start", F.least(F.col("start") + split_bytes, F.col("length")).alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_COLUMNS)
+    # Ranges are tiny rows, which Spark would gather in few tasks if it chose their number.
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS))).mapInArrow(read, RECORD_COLUMNS)
 
 
 def as_batch(rows: list[tuple]) -> pa.RecordBatch:
