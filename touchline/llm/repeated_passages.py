@@ -158,7 +158,8 @@ def first_holders(rows: list[tuple]) -> pa.RecordBatch:
     for row in rows:
         if row[1] < least.get(row[5], row[1] + 1):
             least[row[5]] = row[1]
-    rows = [r if r[1] == least[r[5]] else (r[1] ^ r[3] << 40, *r[1:5], None) for r in rows]
+    # Hashes of integers are the same in every process.
+    rows = [r if r[1] == least[r[5]] else (hash((r[1], r[3])), *r[1:5], None) for r in rows]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PACKED)], schema=PACKED)
 
 
@@ -240,7 +241,7 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, keep
     shared = (
         documents.select(F.col("doc_id").cast("long").alias("own_id"), "text").where("own_id IS NOT NULL AND text IS NOT NULL")
         .mapInArrow(lambda batches: list_minimisers(batches, parts, window), "part long, settled boolean, minimisers binary, doc_ids binary, n long")
-        .repartition("part").mapInArrow(shared_by_documents, "own_id long, minimiser long")
+        .repartitionById(parts, F.col("part").cast("int")).mapInArrow(shared_by_documents, "own_id long, minimiser long")
         .groupBy("own_id").agg(F.collect_list("minimiser").alias("minimisers"))
     )
     ranges = (
