@@ -34,6 +34,13 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"], r["kept_text"]) for r in found) == cut_by_hand(rows)
 
 
+def test_repeats_near_the_end_of_very_long_texts():
+    """A word position beyond 2**23 leaves the numbers in range."""
+    rows = [(5, 1, 9, 0, 3, b"a b"), (5, 2**62, 9, 2**30, 3, b"a b")]
+    first, later = repeated_passages.first_holders(rows).to_pylist()
+    assert first["packed"] == b"a b" and later["packed"] is None and later["start"] == 2**30
+
+
 def test_slices_of_short_texts_only_have_no_minimisers(monkeypatch):
     monkeypatch.setattr(repeated_passages, "SLICE_WORDS", 10)
     texts = [prose(i, 6) for i in range(5)] + [prose(9, 20)] + [prose(i, 6) for i in range(5)]
@@ -104,3 +111,13 @@ def test_short_items_are_found_inside_documents_if_telling(spark):
     found = benchmark_leaks.find_leaks(table(spark, rows), items).collect()
     assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found) == [(1, 1, 1.0), (3, 3, 1.0), (4, 1, 1.0)]
     assert sorted(r["item_id"] for r in benchmark_leaks.not_searched(items).collect()) == [2, 4, 5]
+
+
+def test_scripts_without_spaces_and_items_of_any_length(spark):
+    # "What is the capital of Thailand" and a sentence around it.
+    thai = "เมืองหลวงของประเทศไทยคืออะไร"
+    items = spark.createDataFrame([(1, thai), (2, "tiny item"), (3, "!?")], "item_id long, text string")
+    rows = [(1, f"คำถามคือ{thai}ครับ", "th"), (2, "here a tiny item is", "en"), (3, "คำถามคือ", "th"), (None, thai, "th")]
+    found = benchmark_leaks.find_leaks(table(spark, rows), items, letters=0).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (2, 2)]
+    assert [r["item_id"] for r in benchmark_leaks.not_searched(items, letters=0).collect()] == [3]
