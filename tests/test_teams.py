@@ -3,6 +3,8 @@ laws on whole tables."""
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 
 import numpy as np
@@ -109,3 +111,24 @@ def test_jobs_return_each_key_once(spark, data_root, job, tables):
     }[job]
     found = getattr(team_jobs, job)(spark, os.path.join(data_root, tables)).cache()
     assert found.count() == found.select(keys).distinct().count() > 0
+
+
+def test_expected_points_of_every_way_a_match_can_end(spark):
+    listed = fixtures(spark, (1, 1, "2024-01-01", 1, 2, 2, 0), (2, 2, "2024-01-02", 2, 1, 1, 1), (3, 3, "2024-01-03", 1, 2, 0, 1), (4, 4, "2024-01-04", 1, 2, 0, 1))
+    shots = {1: [(1, 0.5)], 2: [(1, 0.3), (2, 0.6), (2, 0.1), (1, 7.0), (2, float("nan")), (2, None), (9, 0.9)], 3: []}
+    rows = [{"match_id": m, "team_id": t, "type": "Shot", "shot_statsbomb_xg": x} for m, taken in shots.items() for t, x in taken]
+    table = events(spark, rows + [{"match_id": 3, "team_id": 1}, {"match_id": 1, "team_id": 2, "type": "Shot", "period": 5, "shot_statsbomb_xg": 0.9}])
+    found = {(r["match_id"], r["team_id"]): r["expected_points"] for r in teams.expected_points(table.union(table), listed).collect()}
+    expected = {}
+    for match, taken in shots.items():
+        chances = [(t, min(max(x or 0.0, 0.0), 1.0) if x == x else 0.0) for t, x in taken if t in (1, 2)]
+        points = {1: 0.0, 2: 0.0}
+        for goals in itertools.product((0, 1), repeat=len(chances)):
+            chance = math.prod(p if g else 1 - p for g, (_, p) in zip(goals, chances))
+            lead = sum(g if t == 1 else -g for g, (t, _) in zip(goals, chances))
+            points[1] += chance * (3 if lead > 0 else lead == 0)
+            points[2] += chance * (3 if lead < 0 else lead == 0)
+        expected |= {(match, t): p for t, p in points.items()}
+    assert found == pytest.approx(expected) and found[1, 1] == 2.0 and found[1, 2] == 0.5
+    places = {r["team_id"]: (r["matches"], r["points"], r["place"], r["expected_place"]) for r in teams.expected_league_table(table, listed).collect()}
+    assert places == {1: (3, 4, 1, 1), 2: (3, 4, 1, 2)}

@@ -125,3 +125,48 @@ def team_season_profiles(digest: DataFrame, fixtures: DataFrame) -> DataFrame:
     return rated.withColumn("percentile", average_rank / F.count("*").over(rivals) * F.lit(100.0)).select(
         *COMPETITION, "team_id", "metric", "matches", "total", "conceded", "total_per_match", "percentile"
     )
+
+
+#: From the chances of the shots so far to those with one more, whose chance is p.
+ONE_MORE_SHOT = "zip_with(concat(transform(d, x -> x * (1 - p)), array(0D)), concat(array(0D), transform(d, x -> x * p)), (x, y) -> x + y)"
+
+
+def expected_points(events: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Earned and expected points of both teams of every match with events and a
+    result. Each shot is a goal by its own chance, independent of the others.
+
+    An opponent's shot that misses counts like an own goal, so that one count of
+    such successes compares both teams: they are level where it equals the number
+    of the opponent's shots.
+    """
+    value = F.expr("max(least(greatest(coalesce(nanvl(shot_statsbomb_xg, 0D), 0D), 0D), 1D))").alias("chance")
+    shots = events.where(f"type = 'Shot' AND period <> {SHOOT_OUT_PERIOD}").groupBy("match_id", "id", F.col("team_id").alias("shot_team_id")).agg(value)
+    stored = events.select("match_id").distinct()
+    played = played_matches(fixtures).join(stored, "match_id", "left_semi")
+    # A match holds some dozens of shots.
+    matches = played.where("at_home").join(shots, "match_id", "left").groupBy("match_id", F.col("team_id").alias("home_id")).agg(
+        F.expr("sort_array(collect_list(CASE shot_team_id WHEN team_id THEN chance WHEN opponent_id THEN 1 - chance END))").alias("chances"),
+        F.expr("CAST(count_if(shot_team_id = opponent_id) AS INT)").alias("level"),
+    )
+    spread = matches.select("match_id", "home_id", "level", F.expr(f"aggregate(chances, array(1D), (d, p) -> {ONE_MORE_SHOT})").alias("spread"))
+    total = "aggregate(slice(spread, {}), 0D, (x, y) -> x + y)"
+    chances = spread.selectExpr(
+        "match_id", "spread[level] AS drawn", f"{total.format('level + 2, size(spread)')} AS home_wins", f"{total.format('1, level')} AS away_wins"
+    )
+    return played.join(chances, "match_id").selectExpr(
+        "match_id", *COMPETITION, "team_id", "CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points",
+        "3 * if(at_home, home_wins, away_wins) + drawn AS expected_points",
+    )
+
+
+def expected_league_table(events: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Each competition's table beside the one that its shots deserved. Teams with
+    equal points share a place; expected points are compared to six decimals."""
+    table = expected_points(events, fixtures).groupBy(*COMPETITION, "team_id").agg(
+        F.count("*").alias("matches"), F.sum("points").alias("points"), F.sum("expected_points").alias("expected_points")
+    )
+    rivals = Window.partitionBy(*COMPETITION)
+    return table.withColumns({
+        "place": F.rank().over(rivals.orderBy(F.desc("points"))),
+        "expected_place": F.rank().over(rivals.orderBy(F.desc(F.round("expected_points", 6)))),
+    })

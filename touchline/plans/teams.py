@@ -22,6 +22,11 @@ def team_xg_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.team_xg_trend(read_events(spark, tables_dir), read_table(spark, tables_dir, "fixtures"))
 
 
+def expected_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every league table beside the one that the shots deserved."""
+    return teams.expected_league_table(read_events(spark, tables_dir), read_table(spark, tables_dir, "fixtures"))
+
+
 def team_season_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season metrics of every team, made and conceded, ranked in its competition."""
     return teams.team_season_profiles(event_digest(read_events(spark, tables_dir)), read_table(spark, tables_dir, "fixtures"))
