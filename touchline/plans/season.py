@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from touchline.operators import metrics as M
 from touchline.operators import playing_time as PT
+from touchline.operators import star_schema
 from touchline.operators.digest import event_digest
 from touchline.sources.events import read_events
 from touchline.sources.fixtures import match_competitions
-from touchline.storage import read_table
+from touchline.storage import new_run_dir, read_table, replace_table, shared_dir
 
 
 def _digest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +120,21 @@ def progressive_actions(spark: SparkSession, tables_dir: str, threshold: float =
     return flagged.select(
         "id", "match_id", "type", "player_id", F.expr(is_progressive_sql("location", "end_location", threshold)).alias("progressive")
     )
+
+
+def build_star_schema(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Competitions, seasons, teams, players and matches as dimension tables, shots
+    and player matches as fact tables; returns the player-match fact.
+
+    Each table takes the place of an earlier one beneath ``output``; without it
+    they go to a new folder.
+    """
+    shared_dir(spark)
+    folder = output or new_run_dir(spark, "star")
+    events, fixtures = read_events(spark, tables_dir), read_table(spark, tables_dir, "fixtures")
+    # Both the fact and three dimensions read this table of player matches.
+    players = PT.match_players(event_digest(events)).checkpoint()
+    shots = replace_table(star_schema.shot_fact(events), f"{folder}/shots")
+    for name, table in star_schema.dimensions(players, shots, fixtures).items():
+        replace_table(table, f"{folder}/{name}")
+    return replace_table(star_schema.player_match_fact(players, fixtures), f"{folder}/player_matches")
