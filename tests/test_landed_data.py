@@ -16,6 +16,7 @@ from touchline.operators.ingest import ensure_events
 from touchline.plans import loading, publishing
 from touchline.sources import documents, provider, raw_files
 from touchline.sources.event_store import EventStore
+from touchline.storage import read_latest
 
 
 def landings(spark, bodies):
@@ -80,6 +81,28 @@ def test_exports_to_one_root_replace_own_files_and_keep_others(spark, small_tabl
     assert os.path.exists(departed)
 
 
+def test_a_published_folder_keeps_its_timestamps(spark, small_tables, tmp_path):
+    """The second run finds the first one's files and lists only what it writes."""
+    root = str(tmp_path / "published")
+    first = {r["path"]: r["generated_at"] for r in publishing.export_peer_profiles(spark, small_tables, floor=0, root=root, when="2030-01-01").collect()}
+    assert "2030-01-01" in first.values()
+    with open(os.path.join(root, "other.json"), "w", encoding="utf-8") as file:
+        file.write("{}")
+    written = {r["path"]: r["bytes"] for r in publishing.write_profile_documents(spark, small_tables, floor=0, root=root, when="2031-01-01").collect()}
+    assert {p for p in written if not p.endswith("/index.json")} == set(first) and len(written) == len(first) + 1
+    for path, stamp in first.items():
+        with open(os.path.join(root, path), encoding="utf-8") as file:
+            assert json.load(file)["generated_at"] == stamp
+        assert os.path.getsize(os.path.join(root, path)) == written[path]
+
+
+def test_a_season_table_takes_the_place_of_the_last(spark, small_tables, tmp_path):
+    output = str(tmp_path / "player_season")
+    first = loading.build_player_season(spark, small_tables, output)
+    again = loading.build_player_season(spark, small_tables, output)
+    assert again.count() == first.count() > 0 and read_latest(spark, output).exceptAll(first).isEmpty()
+
+
 def test_merge_keeps_players_with_short_rows(spark):
     headers = spark.createDataFrame(
         [("standard", 0, "", "Age"), ("shooting", 0, "", "Age"), ("shooting", 1, "", "SoT")],

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -11,22 +10,21 @@ from hypothesis import strategies as st
 from touchline.operators import names as N
 from touchline.operators import ranking as R
 
-NAME_PARTS = ["José", "Jose", "jose", "Jose 2", "Jose 2 2", "Index", "index 3", "Ørn", "ßø", "ﬁn", "Ana-Lú", " Bo ", "2"]
-
-
-def plain_slug(name):
-    letters = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
-    return re.sub(r"[^a-z0-9]+", "_", letters.lower()).strip("_")
+#: Names and their slugs before any number is added.
+SLUGS = {
+    "José": "jose", "Jose": "jose", "jose": "jose", "Jose 2": "jose_2", "Jose 2 2": "jose_2_2", "Index": "index", "index 3": "index_3",
+    "Ørn": "rn", "ßø": "", "ﬁn": "fin", "Ana-Lú": "ana_lu", " Bo ": "bo", "2": "2",
+}
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.sampled_from(NAME_PARTS), min_size=1, max_size=12))
+@given(st.lists(st.sampled_from(list(SLUGS)), min_size=1, max_size=12))
 def test_slugs_match_sequential_rule(spark, names):
     df = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "player_id bigint, player string")
     got = {r["player_id"]: r["slug"] for r in N.unique_slugs(df).collect()}
     assert len({*got.values(), "index"}) == len(names) + 1
     for i, name in enumerate(names):
-        base, earlier = plain_slug(name), {"index", *(got[k + 1] for k in range(i))}
+        base, earlier = SLUGS[name], {"index", *(got[k + 1] for k in range(i))}
         choices = [base, *(f"{base}_{n}" for n in range(2, len(names) + 3))]
         assert got[i + 1] == min(set(choices) - earlier, key=choices.index)
 

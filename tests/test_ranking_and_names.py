@@ -114,3 +114,25 @@ def test_profile_rows_by_name_take_lowest_id_and_outsiders_raise(spark):
     assert rows[0]["percentile"] == pytest.approx(200 / 3, rel=1e-12)
     with pytest.raises(KeyError):
         R.player_profile_rows(pool, 99, chart)
+
+
+def test_pools_are_ranked_side_by_side(spark):
+    """Each pool counts its own members only, for every metric."""
+    rows = [
+        (1, 1, "Center Forward", 950.0, 1.0, 5.0), (1, 2, "Left Wing", 900.0, 3.0, None), (1, 3, "Right Wing", 899.9, 9.0, 9.0),
+        (1, 4, "Left Back", 2000.0, 0.5, 1.0), (2, 1, "Center Forward", 1000.0, 1.0, 5.0), (2, 5, "Left Wing", 901.0, 1.0, 4.0),
+    ]
+    table = spark.createDataFrame([(c, 9, *r) for c, *r in rows], "competition_id long, season_id long, player_id long, position string, minutes double, np_goals_per90 double, shots_per90 double")
+    found = {(r["competition_id"], r["player_id"], r["metric"]): (r["percentile"], r["n"]) for r in R.all_group_percentiles(table, 900, ["np_goals_per90", "shots_per90"]).collect()}
+    assert found == {
+        (1, 1, "np_goals_per90"): (50.0, 2), (1, 2, "np_goals_per90"): (100.0, 2), (1, 1, "shots_per90"): (100.0, 1), (1, 2, "shots_per90"): (None, 1),
+        (1, 4, "np_goals_per90"): (100.0, 1), (1, 4, "shots_per90"): (100.0, 1),
+        (2, 1, "np_goals_per90"): (75.0, 2), (2, 5, "np_goals_per90"): (75.0, 2), (2, 1, "shots_per90"): (100.0, 2), (2, 5, "shots_per90"): (50.0, 2),
+    }
+
+
+def test_leaderboard_order_ties_and_length(spark):
+    rows = [(5, 900.0, 2.0), (3, 1000.0, 2.0), (1, 899.0, 9.0), (2, 950.0, None), (4, 990.0, 3.0), (6, 990.0, 1.0)]
+    table = spark.createDataFrame([(i, f"p{i}", m, v) for i, m, v in rows], "player_id long, player string, minutes double, shots_per90 double")
+    assert [(r["rank"], r["player_id"]) for r in R.per90_leaderboard(table, "shots_per90", 900, 3).collect()] == [(1, 4), (2, 3), (3, 5)]
+    assert R.per90_leaderboard(table, "shots_per90").count() == 4
