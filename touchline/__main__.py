@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import loading, profiles, provider_tables, publishing, ranking, refresh, season, teams
 
-JOB_MODULES = (season, teams, loading, ranking, publishing, profiles, provider_tables)
+JOB_MODULES = (season, teams, loading, ranking, publishing, refresh, profiles, provider_tables)
 
 
 def _is_job(value) -> bool:
     if not inspect.isfunction(value):
         return False
-    params = list(inspect.signature(value).parameters)
-    return params[:2] == ["spark", "tables_dir"] and inspect.signature(value).return_annotation in ("DataFrame", DataFrame)
+    params = inspect.signature(value).parameters
+    optional = all(p.default is not p.empty for p in list(params.values())[2:])
+    return list(params)[:2] == ["spark", "tables_dir"] and optional and inspect.signature(value).return_annotation in ("DataFrame", DataFrame)
 
 
 def jobs() -> dict:
