@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,25 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"], r["kept_text"]) for r in found) == cut_by_hand(rows)
 
 
+def test_windows_of_a_common_word_group_are_dealt_by_their_words(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON_FROM", 5)
+    group = prose(3, 12)
+    texts = [f"{prose(2000 + i % 280, 20)} {group} {prose(3000 + i % 290, 20)}" for i in range(300)]
+    rows = [(i, t, "en") for i, t in enumerate(texts)]
+    found = repeated_passages.cut_repeated_passages(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in found) == cut_by_hand(rows)
+    # No bucket holds a row of every document.
+    listed = [[m for m, _, _ in repeated_passages.super_windows(t.encode().split())] for t in texts]
+    batch = pa.RecordBatch.from_pydict({"own_id": list(range(300)), "own_hash": [0] * 300, "text": texts, "minimisers": listed})
+    minimisers, counts = np.unique(batch.column("minimisers").values.to_numpy(), return_counts=True)
+
+    def largest_bucket(common):
+        dealt = Counter(m for b in repeated_passages.pack_windows([batch], common) for m in b.column("minimiser").to_pylist())
+        return max(dealt.values())
+
+    assert largest_bucket(minimisers[:0]) > 5 * largest_bucket(minimisers[counts > 60])
+
+
 def test_repeats_near_the_end_of_very_long_texts():
     """A word position beyond 2**23 leaves the numbers in range."""
     rows = [(5, 1, 9, 0, 3, b"a b"), (5, 2**62, 9, 2**30, 3, b"a b")]

@@ -8,7 +8,9 @@ bucket the strings arrive sorted by document, so one pass finds for each window
 whether an earlier document has it.
 
 Most minimisers occur in one document only. A first pass over bare minimisers
-finds those of several documents, and only their strings travel.
+finds those of several documents, and only their strings travel. Windows around
+a very common word group would fill its bucket, so each of them travels alone to
+a bucket of its own words.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.llm.batches import words
+from touchline.storage import shared_dir
 
 WINDOW_WORDS = 13
 #: Words whose joint hash picks the bucket. Groups of several words keep common
@@ -31,6 +34,10 @@ MINIMISER_WORDS = 4
 #: Minimisers are hashes of so many bits. Equal ones only send strings to the same
 #: bucket, where the words decide.
 MINIMISER_BITS = 48
+#: A minimiser of more documents than this has its bucket split. Of very large
+#: tables, only those with over a COMMON_MOST-th of all entries, which bounds their list.
+COMMON_FROM = 1_000
+COMMON_MOST = 4_000_000
 SLICE_BYTES = 8_000_000
 SLICE_WORDS = 2_000_000
 
@@ -126,23 +133,48 @@ def shared_by_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     yield pa.RecordBatch.from_arrays([pa.array(doc_id[several]), pa.array(minimiser[several])], ["own_id", "minimiser"])
 
 
-def pack_windows(batches: Iterable[pa.RecordBatch], window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
+def common_minimisers(listed: DataFrame) -> np.ndarray:
+    """The minimisers, sorted, whose buckets have to be split; ``listed`` has the
+    minimisers of each document. At most COMMON_MOST, 8 bytes each."""
+    total = listed.agg(F.sum(F.size("minimisers"))).first()[0] or 0
+    counts = listed.select(F.explode("minimisers").alias("minimiser")).groupBy("minimiser").count()
+    return np.sort(counts.where(F.col("count") > max(COMMON_FROM, total / COMMON_MOST)).select("minimiser").toArrow()["minimiser"].to_numpy())
+
+
+def found_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which of the values the sorted array holds."""
+    at = np.searchsorted(among, values)
+    inside = at < len(among)
+    inside[inside] = among[at[inside]] == values[inside]
+    return inside
+
+
+def pack_windows(batches: Iterable[pa.RecordBatch], common: np.ndarray, window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
     """Packed strings of texts (own_id, own_hash, text) for their listed
-    minimisers.
+    minimisers. Windows of ``common`` ones are strings of their own, whose
+    bucket is the hash of their words.
 
     Where several documents of a slice have the same string, only that of the
     smallest id goes to its bucket. The others are repeats whatever other
     slices hold; they travel without their words, dealt out by document.
     """
+    from xxhash import xxh64_intdigest
+
     rows: list[tuple] = []
     size = 0
     for batch in batches:
         for own_id, own_hash, text, listed in zip(*(batch.column(c) for c in ("own_id", "own_hash", "text", "minimisers"))):
             if not listed.is_valid:
                 continue
-            text_words, shared = words(text.as_py()), set(listed.as_py())
+            text_words, shared = words(text.as_py()), listed.values.to_numpy()
+            split, shared = set(shared[found_in(shared, common)].tolist()), set(shared.tolist())
             for minimiser, start, end in super_windows(text_words, window):
-                if minimiser in shared:
+                if minimiser in split:
+                    for at in range(start, end):
+                        packed = b" ".join(text_words[at:at + window])
+                        rows.append((xxh64_intdigest(packed) >> 1, own_id.as_py(), own_hash.as_py(), at, 1, packed))
+                        size += len(packed)
+                elif minimiser in shared:
                     packed = b" ".join(text_words[start:end + window - 1])
                     rows.append((minimiser, own_id.as_py(), own_hash.as_py(), start, end - start, packed))
                     size += len(packed)
@@ -237,16 +269,19 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, keep
     # Both uses below read this one exchange, as they take the same columns.
     texts = documents.select("text", *others, F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash")).repartition("own_id")
 
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = documents.sparkSession
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (
         documents.select(F.col("doc_id").cast("long").alias("own_id"), "text").where("own_id IS NOT NULL AND text IS NOT NULL")
         .mapInArrow(lambda batches: list_minimisers(batches, parts, window), "part long, settled boolean, minimisers binary, doc_ids binary, n long")
         .repartitionById(parts, F.col("part").cast("int")).mapInArrow(shared_by_documents, "own_id long, minimiser long")
-        .groupBy("own_id").agg(F.collect_list("minimiser").alias("minimisers"))
+        .groupBy("own_id").agg(F.collect_list("minimiser").alias("minimisers")).checkpoint()
     )
+    common = spark.sparkContext.broadcast(common_minimisers(shared))
     ranges = (
         texts.join(shared, "own_id", "left").select(*texts.columns, "minimisers")
-        .mapInArrow(lambda batches: pack_windows(batches, window), "minimiser long, doc_id long, text_hash long, start int, n_windows int, packed binary")
+        .mapInArrow(lambda batches: pack_windows(batches, common.value, window), "minimiser long, doc_id long, text_hash long, start int, n_windows int, packed binary")
         .repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
         .mapInArrow(lambda batches: repeated_ranges(batches, window), "doc_id long, text_hash long, start int, stop int")
         .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_set(F.struct("text_hash", "start", "stop")).alias("ranges"))
