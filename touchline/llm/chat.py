@@ -3,7 +3,9 @@
 Records describe conversations in many layouts: a row for each turn, a list of
 messages, a prompt with its completion, an instruction with its input and
 output. A record's nested field paths, hashed, are its fingerprint, which
-selects the declarative mapping to turns. The chat template marks each turn and
+selects the declarative mapping to turns. Where a table's fields are those of one
+layout, they select it for all records; in a table of mixed layouts each record's
+fields that aren't null do. The chat template marks each turn and
 escapes its own control strings inside texts, so that the output can be read
 back exactly.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,6 +48,11 @@ class Layout:
     def fingerprint(self) -> str:
         return fingerprint(self.paths)
 
+    @property
+    def fields(self) -> set[str]:
+        """The record's own fields among the paths."""
+        return {p for p in self.paths if "[" not in p}
+
 
 def fingerprint(paths: Iterable[str]) -> str:
     """The hash of a set of field paths."""
@@ -85,13 +93,39 @@ def known_paths(schema: T.StructType, prefix: str = "") -> list[str]:
     return found
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The layout with the schema's fingerprint; ValueError if none has it."""
+def possible_layouts(schema: T.StructType) -> list[Layout]:
+    """The layout with the schema's fingerprint, or else all whose paths the
+    schema has; ValueError if there is none."""
     paths = known_paths(schema)
-    for layout in LAYOUTS:
-        if layout.fingerprint == fingerprint(paths):
-            return layout
-    raise ValueError(f"no layout for records with the fields {sorted(paths)}")
+    found = [x for x in LAYOUTS if x.fingerprint == fingerprint(paths)] or [x for x in LAYOUTS if {*x.paths} <= {*paths}]
+    if not found:
+        raise ValueError(f"no layout for records with the fields {sorted(paths)}")
+    return found
+
+
+def best_layout(present: set[str], layouts: list[Layout]) -> Layout | None:
+    """The layout for a record in which the fields ``present`` aren't null.
+
+    The one with most fields of those it has whole; else the one it has most
+    fields of, and of these the one with fewest others; then the first. None
+    for a record with fields of other layouts only.
+    """
+    best = max(layouts, key=lambda x: (x.fields <= present, len(x.fields & present), -len(x.fields)))
+    return best if best.fields & present or not present else None
+
+
+def turns_of_each(layouts: list[Layout]) -> Column:
+    """The turns of a record ``r``, by the layout that its fingerprint selects."""
+    paths = set().union(*(x.paths for x in layouts))
+    nested = {f: sorted(p for p in paths if p.partition("[")[0] == f) for f in sorted(p for p in paths if "[" not in p)}
+    chosen: dict[str, list[str]] = {}
+    for count in range(len(nested) + 1):
+        for present in combinations(nested, count):
+            if layout := best_layout({*present}, layouts):
+                chosen.setdefault(layout.name, []).append(fingerprint(p for f in present for p in nested[f]))
+    present = F.array_compact(F.array(*(F.when(F.col(f"r.{f}").isNotNull(), F.lit("\n".join(own))) for f, own in nested.items())))
+    own = F.sha2(F.array_join(present, "\n"), 256)
+    return F.coalesce(*(F.when(own.isin(chosen[x.name]), F.expr(x.turns)) for x in layouts if x.name in chosen))
 
 
 def canonical_turns(records: DataFrame, conversation: str, turn: str | None = None) -> DataFrame:
@@ -101,16 +135,18 @@ def canonical_turns(records: DataFrame, conversation: str, turn: str | None = No
     if records are single turns, that with their order. ``part`` orders turns
     within a record. Null roles and texts become empty, and other names of the
     usual roles the usual ones. Records with null or empty lists have no turn.
-    Fields without a known name are ignored. Tables of different layouts are
-    converted each and then united.
+    Fields without a known name are ignored. If the fields fit several layouts, or
+    one and more, ``best_layout`` decides for each record; one with fields of no
+    layout of the table has no turn. ValueError if the fields fit none.
     """
-    layout = layout_of(records.schema)
+    layouts = possible_layouts(records.schema)
+    found = turns_of_each(layouts) if len(layouts) > 1 else F.expr(layouts[0].turns)
     roles = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
-    fields = [F.col(f"`{p}`") for p in layout.paths if "[" not in p]
+    fields = [F.col(f"`{f}`") for f in sorted(set().union(*(x.fields for x in layouts)))]
     rows = records.select(
         F.col(conversation).cast("long").alias("conv_id"), (F.col(turn) if turn else F.lit(0)).cast("long").alias("turn"), F.struct(*fields).alias("r")
     )
-    turns = rows.select("conv_id", "turn", F.posexplode(F.expr(layout.turns)).alias("part", "t"))
+    turns = rows.select("conv_id", "turn", F.posexplode(found).alias("part", "t"))
     role, text = F.coalesce("t.role", F.lit("")), F.coalesce("t.text", F.lit(""))
     return turns.select("conv_id", "turn", "part", F.coalesce(roles[role], role).alias("role"), text.alias("text"))
 
