@@ -2,11 +2,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from texts import odd_rows, table
 from tokenizers import Tokenizer
 
 from touchline.llm import packing, token_counts
+from touchline.llm.batches import slices
 from touchline.llm.bpe import read_tokenizer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -29,6 +31,20 @@ def test_counts_equal_the_library_on_random_white_space_and_scripts(library):
     assert [n for i in range(0, 5000, 50) for n in small.counts(texts[i:i + 50])] == want
 
 
+def test_a_worker_keeps_its_cache_for_later_tasks():
+    from pyspark import cloudpickle
+
+    content = read_tokenizer(PATH)
+    task = cloudpickle.dumps(lambda: token_counts.worker_counter(content))
+    assert cloudpickle.loads(task)() is cloudpickle.loads(task)()
+
+
+def test_slices_are_bounded_by_bytes():
+    texts = ["a" * 50, "b" * 900, "c", "d" * 400, "e" * 400]
+    found = [b.column(0).to_pylist() for b in slices([pa.RecordBatch.from_pydict({"text": texts})], 4, 500)]
+    assert sum(found, []) == texts and all(len(b) == 1 or sum(map(len, b)) <= 500 for b in found)
+
+
 def test_odd_rows_are_counted(spark, library):
     found = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_tokens"]) for r in token_counts.count_tokens(table(spark, odd_rows()), PATH).collect())
     want = sorted((i or 0, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t, _ in odd_rows())

@@ -2,15 +2,16 @@
 
 A byte-level tokenizer never joins text across the start of a run of white
 space, so a text's count is the sum over its space-delimited pre-tokens. The
-lengths of frequent ones are broadcast once as a compact table; a task encodes
-the others on first sight and keeps them in its own cache. Nothing but the
-counted rows leaves a task, so no pre-token is ever shuffled.
+lengths of frequent ones are broadcast once as a compact table; a worker encodes
+the others on first sight and keeps them in a cache for all its tasks. Nothing
+but the counted rows leaves a task, so no pre-token is ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,14 +40,20 @@ class PreTokenCounter:
     """Counts tokens by summing remembered pre-token lengths.
 
     ``frequent`` stays for good. Other lengths are dropped together once
-    ``cache_entries`` of them have gathered, which bounds a task's memory.
+    ``cache_entries`` of them have gathered, which bounds a worker's memory.
     """
 
     def __init__(self, content: str, frequent: dict[str, int] | None = None, cache_entries: int = CACHE_ENTRIES):
         self.encoder = shared_encoder(content)
-        self.frequent = frequent or {}
-        self.limit = len(self.frequent) + cache_entries
-        self.lengths: dict[str, int | None] = dict(self.frequent)
+        self.cache_entries = cache_entries
+        self.lengths: dict[str, int | None] = {}
+        self.keep(frequent or {})
+
+    def keep(self, frequent: dict[str, int]) -> None:
+        """Take another table of frequent pre-tokens; the cache stays."""
+        self.frequent = frequent
+        self.limit = len(frequent) + self.cache_entries
+        self.lengths.update(frequent)
 
     def learn(self, cut: list[list[str]]) -> None:
         if len(self.lengths) > self.limit:
@@ -70,15 +77,11 @@ class PreTokenCounter:
         return found
 
 
-_counters: dict[str, PreTokenCounter] = {}
-
-
-def worker_counter(content: str, frequent: dict[str, int]) -> PreTokenCounter:
-    """The counter of this worker, whose cache serves all its tasks."""
-    if content not in _counters:
-        _counters.clear()
-        _counters[content] = PreTokenCounter(content, frequent)
-    return _counters[content]
+@lru_cache(maxsize=1)
+def worker_counter(content: str) -> PreTokenCounter:
+    """The counter of this worker, whose cache serves all its tasks. Tasks refer
+    to a cached function by its name, so each worker makes one counter."""
+    return PreTokenCounter(content)
 
 
 def frequent_pre_tokens(documents: DataFrame, content: str, rows: int = FREQUENT_FROM_ROWS, entries: int = FREQUENT_ENTRIES) -> dict[str, int]:
@@ -115,7 +118,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((content, frequent_pre_tokens(documents, content)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = worker_counter(*shared.value)
+        content, frequent = shared.value
+        counter = worker_counter(content)
+        if counter.frequent is not frequent:
+            counter.keep(frequent)
         for batch in slices(batches):
             counts = counter.counts(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
