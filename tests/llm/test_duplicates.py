@@ -30,7 +30,7 @@ def cut_by_hand(rows, window=13):
 def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(2)
     passages = [prose(i, rng.randint(5, 40)) for i in range(8)]
-    rows = odd_rows() + [(100 + i, " ".join(rng.choice([prose(1000 + 7 * i + k, 6), rng.choice(passages)]) for k in range(9)), "en") for i in range(60)]
+    rows = odd_rows() + [(90, f"{passages[0]} x {passages[1]} " * 30, "en")] + [(100 + i, " ".join(rng.choice([prose(1000 + 7 * i + k, 6), rng.choice(passages)]) for k in range(9)), "en") for i in range(60)]
     found = repeated_passages.cut_repeated_passages(table(spark, rows)).collect()
     assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"], r["kept_text"]) for r in found) == cut_by_hand(rows)
 
@@ -56,9 +56,17 @@ def test_windows_of_a_common_word_group_are_dealt_by_their_words(spark, monkeypa
 
 def test_repeats_near_the_end_of_very_long_texts():
     """A word position beyond 2**23 leaves the numbers in range."""
-    rows = [(5, 1, 9, 0, 3, b"a b"), (5, 2**62, 9, 2**30, 3, b"a b")]
-    first, later = repeated_passages.first_holders(rows).to_pylist()
-    assert first["packed"] == b"a b" and later["packed"] is None and later["start"] == 2**30
+    rows = [(5, 1, 9, [0], 3, b"a b"), (5, 2**62, 9, [2**30], 3, b"a b")]
+    first, later = repeated_passages.deal(rows, np.zeros(0, np.int64)).to_pylist()
+    assert first["packed"] == b"a b" and later["packed"] is None and later["starts"] == [2**30]
+
+
+def test_a_line_repeated_in_one_text_is_one_row():
+    line = prose(7, 20)
+    listed = [[m for m, _, _ in repeated_passages.super_windows(f"{line} {line}".encode().split())]]
+    batch = pa.RecordBatch.from_pydict({"own_id": [4], "own_hash": [0], "text": [" ".join([line] * 500)], "minimisers": listed})
+    dealt = [r for b in repeated_passages.pack_windows([batch], np.zeros(0, np.int64)) for r in b.to_pylist()]
+    assert len(dealt) < 20 and sum(len(r["starts"]) * r["n_windows"] for r in dealt) == 500 * 20 - 12
 
 
 def test_slices_of_short_texts_only_have_no_minimisers(monkeypatch):

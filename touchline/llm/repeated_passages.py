@@ -41,7 +41,7 @@ COMMON_MOST = 4_000_000
 SLICE_BYTES = 8_000_000
 SLICE_WORDS = 2_000_000
 
-PACKED = pa.schema([("minimiser", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("n_windows", pa.int32()), ("packed", pa.binary())])
+PACKED = pa.schema([("minimiser", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("starts", pa.list_(pa.int32())), ("n_windows", pa.int32()), ("packed", pa.binary())])
 RANGES = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
 
 ADDED = T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType()).add("kept_text", T.StringType())
@@ -151,48 +151,84 @@ def found_in(values: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 def pack_windows(batches: Iterable[pa.RecordBatch], common: np.ndarray, window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
     """Packed strings of texts (own_id, own_hash, text) for their listed
-    minimisers. Windows of ``common`` ones are strings of their own, whose
-    bucket is the hash of their words.
-
-    Where several documents of a slice have the same string, only that of the
-    smallest id goes to its bucket. The others are repeats whatever other
-    slices hold; they travel without their words, dealt out by document.
-    """
-    from xxhash import xxh64_intdigest
-
+    minimisers, as ``deal`` sends them to buckets."""
     rows: list[tuple] = []
     size = 0
     for batch in batches:
         for own_id, own_hash, text, listed in zip(*(batch.column(c) for c in ("own_id", "own_hash", "text", "minimisers"))):
             if not listed.is_valid:
                 continue
-            text_words, shared = words(text.as_py()), listed.values.to_numpy()
-            split, shared = set(shared[found_in(shared, common)].tolist()), set(shared.tolist())
+            text_words, shared = words(text.as_py()), set(listed.as_py())
             for minimiser, start, end in super_windows(text_words, window):
-                if minimiser in split:
-                    for at in range(start, end):
-                        packed = b" ".join(text_words[at:at + window])
-                        rows.append((xxh64_intdigest(packed) >> 1, own_id.as_py(), own_hash.as_py(), at, 1, packed))
-                        size += len(packed)
-                elif minimiser in shared:
+                if minimiser in shared:
                     packed = b" ".join(text_words[start:end + window - 1])
-                    rows.append((minimiser, own_id.as_py(), own_hash.as_py(), start, end - start, packed))
+                    rows.append((minimiser, own_id.as_py(), own_hash.as_py(), [start], end - start, packed))
                     size += len(packed)
             if size >= SLICE_BYTES:
-                yield first_holders(rows)
+                yield deal(rows, common, window)
                 rows, size = [], 0
     if rows:
-        yield first_holders(rows)
+        yield deal(rows, common, window)
+
+
+def deal(rows: list[tuple], common: np.ndarray, window: int = WINDOW_WORDS) -> pa.RecordBatch:
+    """The strings of a slice by bucket.
+
+    Where several documents of the slice have the same string, only that of the
+    smallest id goes to its bucket. The others are repeats whatever other slices
+    hold; they travel without their words, dealt out by document. Strings of
+    ``common`` minimisers are taken apart: each of their windows goes to a bucket
+    of its own words.
+    """
+    from xxhash import xxh64_intdigest
+
+    held, repeats = first_holders(rows)
+    split = found_in(np.array([r[0] for r in held], np.int64), common)
+    windows = []
+    for at in np.flatnonzero(split):
+        _, own_id, own_hash, starts, n_windows, packed = held[at]
+        text_words = packed.split(b" ")
+        for i in range(n_windows):
+            one = b" ".join(text_words[i:i + window])
+            windows.append((xxh64_intdigest(one) >> 1, own_id, own_hash, [s + i for s in starts], 1, one))
+    alone, more_repeats = first_holders(windows)
+    settled: dict[tuple, list[int]] = {}
+    for _, own_id, own_hash, starts, n_windows, _ in repeats + more_repeats:
+        settled.setdefault((own_id, own_hash, n_windows), []).extend(starts)
+    dealt = [held[at] for at in np.flatnonzero(~split)] + alone
+    # Hashes of integers are the same in every process.
+    dealt += [(hash((own_id, n)), own_id, own_hash, starts, n, None) for (own_id, own_hash, n), starts in settled.items()]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*dealt), PACKED)], schema=PACKED)
 
 
-def first_holders(rows: list[tuple]) -> pa.RecordBatch:
+def first_holders(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """The rows of each string's smallest document, and the others. Rows of one
+    text with the same string become one row with all their starts."""
     least: dict[bytes, int] = {}
+    joined: dict[tuple, tuple] = {}
     for row in rows:
-        if row[1] < least.get(row[5], row[1] + 1):
-            least[row[5]] = row[1]
-    # Hashes of integers are the same in every process.
-    rows = [r if r[1] == least[r[5]] else (hash((r[1], r[3])), *r[1:5], None) for r in rows]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PACKED)], schema=PACKED)
+        _, own_id, own_hash, starts, _, packed = row
+        if own_id < least.get(packed, own_id + 1):
+            least[packed] = own_id
+        if (same := joined.setdefault((packed, own_id, own_hash), row)) is not row:
+            same[3].extend(starts)
+    held, others = [], []
+    for row in joined.values():
+        (held if row[1] == least[row[5]] else others).append(row)
+    return held, others
+
+
+def covered(starts: Iterable[int], width: int) -> Iterator[tuple[int, int]]:
+    """The ranges that stretches of ``width`` words from each start cover."""
+    begin = stop = None
+    for at in sorted(starts):
+        if stop is None or at > stop:
+            if stop is not None:
+                yield begin, stop
+            begin = at
+        stop = at + width
+    if stop is not None:
+        yield begin, stop
 
 
 def repeated_ranges(batches: Iterable[pa.RecordBatch], window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
@@ -207,19 +243,15 @@ def repeated_ranges(batches: Iterable[pa.RecordBatch], window: int = WINDOW_WORD
     for batch in batches:
         found: list[tuple] = []
 
-        def look_up(doc_id: int, text_hash: int, start: int, n_windows: int, packed: bytes) -> None:
+        def look_up(doc_id: int, text_hash: int, starts: list[int], n_windows: int, packed: bytes) -> None:
             text_words = packed.split(b" ")
-            for i in range(n_windows):
-                if first.setdefault(b" ".join(text_words[i:i + window]), doc_id) < doc_id:
-                    at = start + i
-                    if found and found[-1][:2] == (doc_id, text_hash) and found[-1][2] <= at <= found[-1][3]:
-                        found[-1] = (*found[-1][:3], at + window)
-                    else:
-                        found.append((doc_id, text_hash, at, at + window))
+            hits = [i for i in range(n_windows) if first.setdefault(b" ".join(text_words[i:i + window]), doc_id) < doc_id]
+            if hits:
+                found.extend((doc_id, text_hash, *r) for r in covered((s + i for s in starts for i in hits), window))
 
         for minimiser, *row in zip(*(c.to_pylist() for c in batch.columns)):
             if row[4] is None:
-                found.append((row[0], row[1], row[2], row[2] + row[3] + window - 1))
+                found.extend((*row[:2], *r) for r in covered(row[2], row[3] + window - 1))
             elif minimiser != bucket:
                 bucket, waiting = minimiser, row
                 first.clear()
@@ -281,7 +313,7 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, keep
     common = spark.sparkContext.broadcast(common_minimisers(shared))
     ranges = (
         texts.join(shared, "own_id", "left").select(*texts.columns, "minimisers")
-        .mapInArrow(lambda batches: pack_windows(batches, common.value, window), "minimiser long, doc_id long, text_hash long, start int, n_windows int, packed binary")
+        .mapInArrow(lambda batches: pack_windows(batches, common.value, window), "minimiser long, doc_id long, text_hash long, starts array<int>, n_windows int, packed binary")
         .repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
         .mapInArrow(lambda batches: repeated_ranges(batches, window), "doc_id long, text_hash long, start int, stop int")
         .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_set(F.struct("text_hash", "start", "stop")).alias("ranges"))
