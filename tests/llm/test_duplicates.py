@@ -73,8 +73,23 @@ def test_slices_of_short_texts_only_have_no_minimisers(monkeypatch):
     monkeypatch.setattr(repeated_passages, "SLICE_WORDS", 10)
     texts = [prose(i, 6) for i in range(5)] + [prose(9, 20)] + [prose(i, 6) for i in range(5)]
     batch = pa.RecordBatch.from_pydict({"own_id": list(range(len(texts))), "text": texts})
-    found = list(repeated_passages.list_minimisers([batch], 4))
-    assert sum(sum(b.column("n").to_pylist()) for b in found) == len({m for m, _, _ in repeated_passages.super_windows(texts[5].encode().split())})
+    found = list(repeated_passages.list_minimisers([batch]))
+    assert sum(b.num_rows for b in found) == len({m for m, _, _ in repeated_passages.super_windows(texts[5].encode().split())})
+
+
+def test_shared_minimisers_are_found_across_batches():
+    rng = random.Random(5)
+    # Some rows come twice, as from two slices of a repeated document.
+    rows = sorted((rng.randrange(40), rng.randrange(12), rng.random() < 0.1) for _ in range(90))
+    documents = {}
+    for minimiser, own_id, _ in rows:
+        documents.setdefault(minimiser, set()).add(own_id)
+    want = {(d, m) for m, d, settled in rows if settled or len(documents[m]) > 1}
+    for size in (1, 2, 7, 90):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i:i + size])], ["minimiser", "own_id", "settled"]) for i in range(0, len(rows), size)]
+        found = [r for b in repeated_passages.shared_by_documents(batches) for r in b.to_pylist()]
+        assert {(r["own_id"], r["minimiser"]) for r in found} == want
+    assert sum(b.num_rows for b in repeated_passages.shared_by_documents([])) == 0
 
 
 def test_fingerprints_follow_the_built_in_hash(spark):

@@ -74,31 +74,24 @@ def super_windows(text_words: list[bytes], window: int = WINDOW_WORDS) -> Iterat
     return zip(least[starts].tolist(), starts.tolist(), np.append(starts[1:], count).tolist())
 
 
-def list_minimisers(batches: Iterable[pa.RecordBatch], parts: int, window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
-    """(part, settled, minimisers, doc_ids) of texts (own_id, text), as
-    compressed columns for each part.
-
-    Of a minimiser that several documents of a slice have, two documents go to
-    its part; for the others the matter is settled, and they are dealt out
-    evenly, so a passage in very many documents doesn't fill its part.
+def list_minimisers(batches: Iterable[pa.RecordBatch], window: int = WINDOW_WORDS) -> Iterator[pa.RecordBatch]:
+    """(minimiser, own_id, settled, place) of texts (own_id, text), each
+    minimiser of a document once in a slice.
+
+    Rows of one minimiser have the same place. Of a minimiser that several
+    documents of a slice have, two documents go there; for the others the matter
+    is settled, and their place is their own, so a passage in very many documents
+    doesn't fill one task.
     """
     found: list[tuple[int, int]] = []
     size = 0
 
     def columns() -> pa.RecordBatch:
-        pairs = np.unique(np.array(found, np.int64), axis=0)
-        minimisers, doc_ids = pairs.T
+        minimisers, own_ids = np.unique(np.array(found, np.int64), axis=0).T
         starts = np.append(True, minimisers[1:] != minimisers[:-1])
-        ends = np.append(starts[1:], True)
-        settled = ~(starts | ends)
-        part = np.where(settled, doc_ids, minimisers) % parts + parts * settled
-        order = np.lexsort((doc_ids, part))
-        cuts = np.flatnonzero(np.append(True, np.diff(part[order]) != 0))
-        rows = []
-        for at in np.split(order, cuts[1:]):
-            low_bytes = np.ascontiguousarray(minimisers[at].astype("<i8")).view(np.uint8).reshape(-1, 8)[:, :MINIMISER_BITS // 8]
-            rows.append((int(part[at[0]]) % parts, bool(settled[at[0]]), low_bytes.tobytes(), pa.compress(np.diff(doc_ids[at], prepend=0).tobytes(), "zstd", asbytes=True), len(at)))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "settled", "minimisers", "doc_ids", "n"])
+        settled = ~(starts | np.append(starts[1:], True))
+        place = np.where(settled, own_ids, minimisers)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (minimisers, own_ids, settled, place)], ["minimiser", "own_id", "settled", "place"])
 
     for batch in batches:
         for own_id, text in zip(batch.column("own_id").to_pylist(), batch.column("text")):
@@ -114,23 +107,24 @@ def list_minimisers(batches: Iterable[pa.RecordBatch], parts: int, window: int =
 
 
 def shared_by_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(own_id, minimiser) for the minimisers in a part that two documents or
-    more have."""
-    minimisers, doc_ids, settled = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    """(own_id, minimiser) for the minimisers that two documents or more have.
+
+    Rows (minimiser, own_id, settled) come sorted, so a row's neighbours show
+    whether another document has its minimiser. The last row waits for the next
+    batch.
+    """
+    rows = np.zeros((3, 0), np.int64)
     for batch in batches:
-        for sure, low_bytes, packed_ids, n in zip(*(batch.column(c).to_pylist() for c in ("settled", "minimisers", "doc_ids", "n"))):
-            padded = np.zeros((n, 8), np.uint8)
-            padded[:, :MINIMISER_BITS // 8] = np.frombuffer(low_bytes, np.uint8).reshape(n, -1)
-            minimisers.append(padded.view("<i8").ravel())
-            doc_ids.append(np.cumsum(np.frombuffer(pa.decompress(packed_ids, 8 * n, "zstd"), np.int64)))
-            settled.append(np.full(n, sure))
-    minimiser, doc_id, sure = map(np.concatenate, (minimisers, doc_ids, settled))
-    order = np.lexsort((doc_id, minimiser))
-    minimiser, doc_id, sure = minimiser[order], doc_id[order], sure[order]
-    starts = np.flatnonzero(np.append(True, minimiser[1:] != minimiser[:-1])) if len(minimiser) else np.zeros(0, int)
-    sizes = np.diff(np.append(starts, len(minimiser)))
-    several = np.repeat(doc_id[starts] != doc_id[starts + sizes - 1], sizes) | sure
-    yield pa.RecordBatch.from_arrays([pa.array(doc_id[several]), pa.array(minimiser[several])], ["own_id", "minimiser"])
+        arrived = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("minimiser", "own_id", "settled")])
+        minimisers, own_ids, shared = rows = np.concatenate([rows, arrived], axis=1)
+        linked = (minimisers[1:] == minimisers[:-1]) & (own_ids[1:] != own_ids[:-1])
+        shared[1:] |= linked
+        shared[:-1] |= linked
+        sure = np.flatnonzero(shared[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(own_ids[sure]), pa.array(minimisers[sure])], ["own_id", "minimiser"])
+        rows = rows[:, -1:]
+    last = rows[:, rows[2] > 0]
+    yield pa.RecordBatch.from_arrays([pa.array(last[1]), pa.array(last[0])], ["own_id", "minimiser"])
 
 
 def common_minimisers(listed: DataFrame) -> np.ndarray:
@@ -303,11 +297,10 @@ def cut_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS, keep
 
     spark = documents.sparkSession
     shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = (
         documents.select(F.col("doc_id").cast("long").alias("own_id"), "text").where("own_id IS NOT NULL AND text IS NOT NULL")
-        .mapInArrow(lambda batches: list_minimisers(batches, parts, window), "part long, settled boolean, minimisers binary, doc_ids binary, n long")
-        .repartitionById(parts, F.col("part").cast("int")).mapInArrow(shared_by_documents, "own_id long, minimiser long")
+        .mapInArrow(lambda batches: list_minimisers(batches, window), "minimiser long, own_id long, settled boolean, place long")
+        .repartition("place").sortWithinPartitions("minimiser", "own_id").mapInArrow(shared_by_documents, "own_id long, minimiser long")
         .groupBy("own_id").agg(F.collect_list("minimiser").alias("minimisers")).checkpoint()
     )
     common = spark.sparkContext.broadcast(common_minimisers(shared))
