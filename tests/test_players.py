@@ -94,3 +94,16 @@ def test_name_search_equals_a_plain_scan(spark):
     found = sorted((r["query_id"], r["slug"]) for r in names.player_name_search(queries, manifest).collect())
     assert found == sorted((i, slug) for i, query in asked for name, slug in players if query.strip().lower() in name)
     assert queries.where(F.trim("query") == "").count() > 2
+
+
+def test_name_search_holds_neither_queries_nor_their_substrings_in_memory(spark, tmp_path):
+    """Very many queries fit in a small file, which Spark would broadcast."""
+    # Search-box queries made up for the test.
+    asked = spark.range(400).select(F.col("id").alias("query_id"), F.when(F.col("id") % 40 > 0, F.concat(F.lit("Ana "), F.col("id") % 50)).otherwise(" ").alias("query"))
+    asked.write.parquet(f"{tmp_path}/queries")
+    manifest = spark.createDataFrame([(f"Ána {i}", f"ana_{i}") for i in range(30)], "name string, slug string")
+    found = names.player_name_search(spark.read.parquet(f"{tmp_path}/queries"), manifest)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortAggregate" not in plan
+    expected = [(i, f"ana_{j}") for i in range(400) for j in range(30) if i % 40 == 0 or str(j).startswith(str(i % 50))]
+    assert sorted((r["query_id"], r["slug"]) for r in found.collect()) == sorted(expected)
